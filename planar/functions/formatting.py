@@ -11,6 +11,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def java_double_text(v: float) -> str:
+    """Python-side twin of :func:`java_double` for values already on the driver.
+
+    Shortest digits that read back as the same double; plain notation with at
+    least one fractional digit for 10^-3 <= |v| < 10^7, otherwise
+    ``d.ddd...E<exp>`` (for example ``3.0``, ``245.3656``, ``1.0E7``, ``1.0E-4``).
+    """
+    import math
+    from decimal import Decimal
+
+    v = float(v)
+    if math.isnan(v):
+        return "NaN"
+    if math.isinf(v):
+        return "Infinity" if v > 0 else "-Infinity"
+    if v == 0.0:
+        return "-0.0" if math.copysign(1.0, v) < 0 else "0.0"
+    sign = "-" if v < 0 else ""
+    _, digits, exp = Decimal(repr(abs(v))).as_tuple()
+    ds = "".join(map(str, digits)).rstrip("0") or "0"
+    point = len(digits) + exp  # position of the decimal point relative to the first digit
+    if 1e-3 <= abs(v) < 1e7:
+        if point <= 0:
+            return f"{sign}0.{'0' * -point}{ds}"
+        whole, frac = ds[:point].ljust(point, "0"), ds[point:]
+        return f"{sign}{whole}.{frac or '0'}"
+    return f"{sign}{ds[0]}.{ds[1:] or '0'}E{point - 1}"
+
+
 def java_double(value: Column) -> Column:
     return value.cast("double").cast("string")
 

@@ -78,3 +78,28 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one raw table (a parquet file or folder) inside ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir else f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def write_small_text(spark: SparkSession, folder: str, lines: list[str]) -> None:
+    """Write a few driver-side lines as ``folder/part-00000`` plus a ``_SUCCESS`` marker.
+
+    For results of a handful of rows (k-means centres) that already sit on the
+    driver: the file is written under a temporary name and renamed, so a reader
+    never sees a partial part file, and ``_SUCCESS`` marks the folder complete.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    Path = jvm.org.apache.hadoop.fs.Path
+    target = Path(folder)
+    fs = target.getFileSystem(conf)
+    if fs.exists(target):
+        fs.delete(target, True)
+    fs.mkdirs(target)
+    tmp = Path(folder + "/_part-00000.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray("".join(line + "\n" for line in lines).encode("utf-8")))
+    finally:
+        out.close()
+    fs.rename(tmp, Path(folder + "/part-00000"))
+    fs.create(Path(folder + "/_SUCCESS"), True).close()
