@@ -456,3 +456,41 @@ def read_seed_centroids(spark: SparkSession, tables_dir: str, set_id: int | None
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["SeedSetRejected"]
+
+
+def kmeans_minibatch(
+    spark: SparkSession, tables_dir: str, set_id: int | None = None, batches: int = 10,
+    fraction: float = 0.1, seed: int = 7,
+) -> DataFrame:
+    """Centres fitted from random mini-batches of point locations instead of full passes.
+
+    Batch b keeps each location with probability ``fraction`` (a hash of seed, b
+    and the location, so runs are reproducible), weighted by its point count.
+    Each centre moves towards the batch mean of its points with a step of
+    (batch points / all points it has seen so far), the mini-batch update rule
+    of Sculley (2010); centres without points keep their place. Output: the
+    final centres and how many sampled points each has absorbed.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
+    sid, centres = _seeds(spark, tables_dir, set_id)
+    state = {c[0]: [c[1], c[2], 0] for c in centres}
+    locations = _locations(spark, tables_dir).persist()
+    try:
+        for b in range(int(batches)):
+            u = F.pmod(F.xxhash64(F.lit(int(seed)), F.lit(b), "x", "y"), F.lit(1 << 53)) / float(1 << 53)
+            sample = locations.where(u < F.lit(float(fraction)))
+            current = sorted((cid, v[0], v[1]) for cid, v in state.items())
+            assigned = C.assign_nearest(sample, current)
+            for r in C.cluster_sums(assigned, weight="n").collect():
+                v = state[int(r["cluster_id"])]
+                n = int(r["n"])
+                if n == 0:
+                    continue
+                v[2] += n
+                v[0] += (n / v[2]) * (r["sum_x"] / n - v[0])
+                v[1] += (n / v[2]) * (r["sum_y"] / n - v[1])
+    finally:
+        locations.unpersist()
+    rows = [(int(cid), float(v[0]), float(v[1]), int(v[2])) for cid, v in sorted(state.items())]
+    return spark.createDataFrame(rows, "cluster_id int, cx double, cy double, n bigint")

@@ -119,7 +119,11 @@ def _location_depth(spark, tables_dir, locations: DataFrame) -> DataFrame:
 
 def window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window: status, points inside, join pairs and distinct rectangles touched."""
-    locations = S.location_counts(_points(spark, tables_dir))
+    return window_counts_of(spark, tables_dir, S.location_counts(_points(spark, tables_dir)))
+
+
+def window_counts_of(spark: SparkSession, tables_dir: str, locations: DataFrame) -> DataFrame:
+    """Window counts for given point locations (x, y, n) against the stored windows and rectangles."""
     boxes = window_boxes(spark, tables_dir)
     points_in = (
         S.spatial_join(locations, boxes, id_col="window_id")
@@ -143,6 +147,11 @@ def points_per_rectangle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rect_id: join pairs ``n`` and distinct point locations."""
     locations = S.location_counts(_points(spark, tables_dir))
     hits = S.spatial_join(locations, _rects(spark, tables_dir).select("rect_id", *CORNERS))
+    return rectangle_counts(hits.select("rect_id", "x", "y", "n"))
+
+
+def rectangle_counts(hits: DataFrame) -> DataFrame:
+    """Per rect_id from (rect_id, x, y, n) rows: pairs ``n`` and distinct locations."""
     per_box = hits.groupBy("rect_id", "x", "y").agg(F.sum("n").alias("n"))
     return per_box.groupBy("rect_id").agg(
         F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).cast("bigint").alias("locations")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -40,8 +41,9 @@ def _norm(v):
         if math.isnan(v):
             return (0, "")
         return (1, round(v, 6) + 0.0)
-    if isinstance(v, pd.Timestamp):
-        return (1, v.tz_convert("UTC").tz_localize(None).isoformat() if v.tzinfo else v.isoformat())
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        ts = pd.Timestamp(v)
+        return (1, ts.tz_convert("UTC").tz_localize(None).isoformat() if ts.tzinfo else ts.isoformat())
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, bool):
