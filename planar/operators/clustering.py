@@ -181,6 +181,7 @@ def run_kmeans_many(
     stop_early: bool = True,
     restored: dict | None = None,
     on_round=None,
+    cache: bool = True,
 ) -> dict:
     """Run k-means for several seed sets at once over weighted locations (x, y, n).
 
@@ -203,7 +204,9 @@ def run_kmeans_many(
                 run.stopped_early = True
         runs[sid] = run
         current[sid] = run.rounds[-1].produced if run.rounds else seeds
-    cached = locations.select("x", "y", "n").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = locations.select("x", "y", "n")
+    if cache:
+        cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         while True:
             active = [
@@ -250,5 +253,6 @@ def run_kmeans_many(
                 if stop_early and converged:
                     run.stopped_early = True
     finally:
-        cached.unpersist()
+        if cache:
+            cached.unpersist()
     return runs

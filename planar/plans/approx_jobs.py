@@ -9,9 +9,10 @@ from planar.operators import clustering as C
 from planar.plans.kmeans_jobs import clustering_points, _seeds
 from planar.sources.points import valid_points
 
-# HyperLogLog++ relative standard deviation for distinct locations: 0.4 %, so a
-# 2 % error is five standard deviations away.
-RSD_LOCATIONS = 0.004
+# HyperLogLog sketch size (log2 of the register count) for distinct locations:
+# 2^16 registers give a relative standard error near 0.4 %, so a 2 % error is
+# about five standard errors away.
+LG_CONFIG_K = 16
 # percentile_approx accuracy: rank error at most N / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -19,11 +20,15 @@ QUANTILES = (0.5, 0.9, 0.99, 0.999)
 EXPAND_CHUNK = 100_000
 
 
-def approx_distinct_locations(spark: SparkSession, tables_dir: str, rsd: float = RSD_LOCATIONS) -> DataFrame:
-    """Estimated distinct point locations (HyperLogLog++) and the exact number of valid points."""
+def approx_distinct_locations(spark: SparkSession, tables_dir: str, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
+    """Estimated distinct point locations (one-pass HyperLogLog sketch) and the exact number of valid points.
+
+    The sketch is built per task and merged, so memory stays fixed whatever the
+    number of points; repeated points and re-delivered files do not change it.
+    """
     pts = valid_points(spark, tables_dir, "integer", ("x", "y"))
     return pts.agg(
-        F.approx_count_distinct(F.xxhash64("x", "y"), rsd).cast("double").alias("estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("x", "y"), lg_config_k)).cast("double").alias("estimate"),
         F.count(F.lit(1)).alias("points"),
     )
 

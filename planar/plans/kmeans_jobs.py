@@ -37,8 +37,9 @@ log = logging.getLogger("planar.kmeans")
 DEFAULT_MAX_ITER = 20
 DEFAULT_FIXED_ROUNDS = 10
 DEFAULT_THRESHOLD = 5.0
-# Centres of all seed sets processed in one batch of passes over the points.
+# Centres of seed sets loaded to the driver at a time, and k-means loops run at once.
 BATCH_CENTRES = 2048
+PARALLEL_RUNS = 8
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("iteration", T.IntegerType(), False),
@@ -360,17 +361,36 @@ def _load_sets(spark, tables_dir, set_ids):
 
 
 def run_all_sets(spark: SparkSession, tables_dir: str, max_iter: int, threshold: float):
-    """Run every accepted seed set to convergence (or max_iter); set id -> (k, Run)."""
+    """Run every accepted seed set to convergence (or max_iter); set id -> (k, Run).
+
+    The weighted locations are cached once and shared. Each set runs its own
+    loop, and up to ``PARALLEL_RUNS`` loops submit their rounds concurrently, so
+    the per-round expression stays small (one set's centres) and compiles once
+    per cluster count, while the cluster's cores stay busy across sets. Seeds
+    are loaded in batches of at most ``BATCH_CENTRES`` centres.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import StorageLevel
+
     accepted, sizes = _accepted_seed_sets(spark, tables_dir)
     if not accepted:
         return {}
-    locations = _locations(spark, tables_dir)
+    locations = _locations(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     results = {}
-    for batch in _batches(accepted, sizes):
-        seed_sets = _load_sets(spark, tables_dir, batch)
-        runs = C.run_kmeans_many(locations, seed_sets, max_iter, threshold, True)
-        for sid in batch:
-            results[sid] = (sizes[sid], runs[sid])
+    try:
+        with ThreadPoolExecutor(max_workers=PARALLEL_RUNS) as pool:
+            for batch in _batches(accepted, sizes):
+                seed_sets = _load_sets(spark, tables_dir, batch)
+                futures = {
+                    sid: pool.submit(C.run_kmeans_many, locations, {sid: seed_sets[sid]}, max_iter, threshold, True,
+                                     None, None, False)
+                    for sid in batch
+                }
+                for sid, fut in futures.items():
+                    results[sid] = (sizes[sid], fut.result()[sid])
+    finally:
+        locations.unpersist()
     return results
 
 

@@ -11,7 +11,8 @@ from planar.sources import records as R
 from planar.sources import text
 
 FIELD_INDEX = 8
-RSD_DISTINCT = 0.01
+# HyperLogLog sketch size per export file (2^12 registers, about 1.6 % standard error).
+LG_CONFIG_K = 12
 
 
 def _records(spark, tables_dir) -> DataFrame:
@@ -122,10 +123,10 @@ def records_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.coalesce("max_record_bytes", F.lit(0)).cast("bigint").alias("max_record_bytes"))
 
 
-def approx_distinct_fields_per_file(spark: SparkSession, tables_dir: str, rsd: float = RSD_DISTINCT) -> DataFrame:
-    """Per export file with counted records: estimated distinct ninth fields (HyperLogLog++) and records."""
+def approx_distinct_fields_per_file(spark: SparkSession, tables_dir: str, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
+    """Per export file with counted records: estimated distinct ninth fields (HyperLogLog sketch) and records."""
     return counted_fields(spark, tables_dir).groupBy("path").agg(
-        F.approx_count_distinct("field", rsd).cast("double").alias("estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("field", lg_config_k)).cast("double").alias("estimate"),
         F.count(F.lit(1)).alias("records"),
     )
 
