@@ -39,13 +39,22 @@ BAD_NUMBER = "bad_number"
 
 
 def clean_line(line: Column) -> Column:
-    """Drop one leading byte-order mark (U+FEFF) and one trailing carriage return."""
-    return F.regexp_replace(line, "^\ufeff|\r\\z", "")
+    """Drop one leading byte-order mark (U+FEFF) and one trailing carriage return.
+
+    Most lines carry neither, so the regex replacement only runs on those that do.
+    """
+    dirty = line.startswith("\ufeff") | line.endswith("\r")
+    return F.when(dirty, F.regexp_replace(line, "^\ufeff|\r\\z", "")).otherwise(line)
 
 
 def nth_piece(text: Column, n: int) -> Column:
-    """The n-th (0-based) comma piece of ``text``, trimmed of ASCII spaces ('' when absent)."""
-    return F.trim(F.regexp_extract(text, "^" + "[^,]*," * n + "([^,]*)", 1))
+    """The n-th (0-based) comma piece of ``text``, trimmed of ASCII spaces.
+
+    Only meaningful when ``text`` has more than ``n`` pieces (callers check the
+    line form first); uses ``substring_index`` rather than a regex.
+    """
+    upto = F.substring_index(text, ",", n + 1)
+    return F.trim(upto if n == 0 else F.substring_index(upto, ",", -1))
 
 
 def pieces(text: Column, separator: str = ",") -> Column:

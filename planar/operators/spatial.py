@@ -87,13 +87,37 @@ def choose_cell_size(rects: DataFrame) -> int:
     Twice the median side keeps most rectangles within one or two cells per axis
     while cells stay small enough that few rectangles share a cell.
     """
-    good = proper(rects)
-    side = F.greatest(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")) + 1
-    median = good.agg(F.percentile_approx(side, 0.5, 1000)).first()[0]
-    if median is None:
+    return _base_from_histogram(_span_histogram(proper(rects), "rect_id"))
+
+
+def _span_histogram(good: DataFrame, id_col: str) -> list:
+    """One pass over proper rectangles: per power-of-two bucket of their larger side,
+    the row count and the sums needed to estimate expanded cells for any cell size."""
+    w = (F.col("x2") - F.col("x1")).cast("double")
+    h = (F.col("y2") - F.col("y1")).cast("double")
+    side = F.greatest(w, h)
+    bucket = F.when(side < 1, F.lit(-1)).otherwise(F.floor(F.log2(side))).cast("int")
+    id_type = good.schema[id_col].dataType
+    b = (F.octet_length(id_col) if isinstance(id_type, T.StringType) else F.lit(8)).cast("double") + 64.0
+    rows = good.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(b).alias("b"), F.sum(b * w).alias("bw"), F.sum(b * h).alias("bh"), F.sum(b * w * h).alias("bwh"),
+    ).collect()
+    return sorted((int(r["bucket"]), int(r["n"]), r["b"], r["bw"], r["bh"], r["bwh"]) for r in rows)
+
+
+def _base_from_histogram(hist: list) -> int:
+    total = sum(r[1] for r in hist)
+    if total == 0:
         return 32
+    seen, median_side = 0, 1
+    for bucket, n, *_ in hist:
+        seen += n
+        if 2 * seen >= total:
+            median_side = 2 ** (bucket + 1) if bucket >= 0 else 1
+            break
     size = MIN_CELL
-    while size < 2 * int(median) and size < MAX_CELL:
+    while size < 2 * median_side and size < MAX_CELL:
         size *= 2
     return size
 
@@ -112,14 +136,17 @@ def _levels(base: int) -> list[int]:
 
 
 def _level_of(base: int, top: int):
-    """The grid level of a rectangle: floor(log16(span / base)), clamped to [0, top].
+    """The grid level of a rectangle from its larger side: floor((floor(log2 side) - log2 base) / 4).
 
-    At that level the rectangle spans at most about FANOUT + 1 cells per axis.
-    Rounding of the logarithm can only move a rectangle to a neighbouring level,
-    which changes the cost of the join, never its result.
+    With a power-of-two base this is floor(log16(side / base)), clamped to [0, top]:
+    at that level the rectangle spans at most about FANOUT + 1 cells per axis.
+    Rounding can only move a rectangle to a neighbouring level, which changes the
+    cost of the join, never its result.
     """
-    span = F.greatest(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")).cast("double")
-    raw = F.floor(F.log(float(FANOUT), F.greatest(span, F.lit(1.0)) / float(base)))
+    side = F.greatest(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")).cast("double")
+    bucket = F.floor(F.log2(F.greatest(side, F.lit(1.0))))
+    lb = int(base).bit_length() - 1
+    raw = F.floor((bucket - F.lit(lb)) / 4)
     return F.least(F.greatest(raw, F.lit(0)), F.lit(top)).cast("int")
 
 
@@ -130,23 +157,29 @@ def _cover(rects: DataFrame, size: int) -> DataFrame:
 
 
 def _plan_levels(rects: DataFrame, cell_size: int | None, id_col: str):
-    """Assign grid levels to proper rectangles and measure each level.
+    """Assign grid levels to proper rectangles and estimate each level's expanded size.
 
-    Returns the rectangles with a ``_level`` column, the cell size of every level
-    and, per level present, the estimated bytes of its expanded cells.
+    A single aggregation over the rectangles (a histogram of their sides) gives
+    both the default cell size and, per level present, an upper estimate of the
+    bytes its expanded cells take. Returns the rectangles with ``_level``, the
+    cell size of every level and [(level, estimated bytes)].
     """
     good = proper(rects)
-    base = int(cell_size) if cell_size else choose_cell_size(good)
+    hist = _span_histogram(good, id_col)
+    base = int(cell_size) if cell_size else _base_from_histogram(hist)
+    if base & (base - 1):
+        base = 1 << base.bit_length()  # levels are computed for power-of-two sizes
     sizes = _levels(base)
+    lb = base.bit_length() - 1
+    per_level = {}
+    for bucket, n, b, bw, bh, bwh in hist:
+        level = min(max((bucket - lb) // 4, 0), len(sizes) - 1) if bucket >= 0 else 0
+        s = float(sizes[level])
+        # sum over rectangles of (w/s + 2)(h/s + 2) * row bytes
+        est = bwh / (s * s) + 2 * (bw + bh) / s + 4 * b
+        per_level[level] = per_level.get(level, 0.0) + est
     leveled = good.withColumn("_level", _level_of(base, len(sizes) - 1))
-    # Upper bound of the cells a rectangle covers at its level (estimate only, in doubles).
-    size = F.lit(float(base)) * F.pow(F.lit(float(FANOUT)), F.col("_level"))
-    cells = ((F.col("x2") - F.col("x1")) / size + 2) * ((F.col("y2") - F.col("y1")) / size + 2)
-    id_type = rects.schema[id_col].dataType
-    id_bytes = F.octet_length(id_col) if isinstance(id_type, T.StringType) else F.lit(8)
-    rows = leveled.groupBy("_level").agg(F.sum(cells * (id_bytes + 64)).alias("bytes")).collect()
-    stats = sorted((int(r["_level"]), int(r["bytes"] or 0)) for r in rows)
-    return leveled, sizes, stats
+    return leveled, sizes, sorted((lv, int(v)) for lv, v in per_level.items())
 
 
 def _keyed(points: DataFrame, size: int) -> DataFrame:
