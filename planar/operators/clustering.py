@@ -64,8 +64,10 @@ def nearest_centre(x: Column, y: Column, centres) -> Column:
 def assign_nearest(points: DataFrame, centres) -> DataFrame:
     """Add cluster_id, distance, cx and cy of the nearest centre to every point (x, y)."""
     near = nearest_centre(F.col("x"), F.col("y"), centres)
+    # Exploding a one-element array materialises the struct once per row; as a
+    # plain column the optimizer would inline it into each of the four fields.
     return (
-        points.withColumn("_near", near)
+        points.select("*", F.explode(F.array(near)).alias("_near"))
         .withColumn("cluster_id", F.col("_near.cluster_id"))
         .withColumn("distance", F.col("_near.distance"))
         .withColumn("cx", F.col("_near.cx"))
@@ -220,6 +222,9 @@ def run_kmeans_many(
                 centres = sorted((cid, xy[0], xy[1]) for cid, xy in current[sid].items())
                 near = nearest_centre(F.col("x"), F.col("y"), centres)
                 parts.append(F.struct(F.lit(sid).cast("bigint").alias("set_id"), near.alias("near")))
+            # The explode (a Generate) also materialises the nearest-centre struct once
+            # per row; referenced directly, the optimizer would inline it into every
+            # aggregate and evaluate it several times.
             tagged = cached.select("x", "y", "n", F.explode(F.array(*parts)).alias("_a"))
             d2 = squared_distance(F.col("x"), F.col("y"), F.col("_a.near.cx"), F.col("_a.near.cy"))
             rows = (

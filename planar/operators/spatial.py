@@ -217,9 +217,24 @@ def _level_covers(leveled: DataFrame, levels: list[int], sizes: list[int]) -> Da
     return reduce(DataFrame.unionByName, covers)
 
 
+class RectangleGrid:
+    """Rectangles placed on the grid hierarchy once, for joining many point sets.
+
+    Planning a join measures the rectangles (one aggregation); jobs that join
+    several point sets against the same rectangles (incremental runs, stream
+    batches) prepare the grid once and pass it instead of the DataFrame.
+    """
+
+    def __init__(self, rects: DataFrame, cell_size: int | None = None, id_col: str = "rect_id"):
+        self.rects = rects
+        self.columns = list(rects.columns)
+        self.schema = rects.schema
+        self.leveled, self.sizes, self.stats = _plan_levels(rects, cell_size, id_col)
+
+
 def spatial_join(
     points: DataFrame,
-    rects: DataFrame,
+    rects,
     cell_size: int | None = None,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     id_col: str = "rect_id",
@@ -238,20 +253,22 @@ def spatial_join(
     together are answered in one pass over the points with a broadcast hash
     join on (level, cell); each remaining level gets its own shuffle join.
     """
-    leveled, sizes, stats = _plan_levels(rects, cell_size, id_col)
+    grid = rects if isinstance(rects, RectangleGrid) else RectangleGrid(rects, cell_size, id_col)
+    leveled, sizes, stats = grid.leveled, grid.sizes, grid.stats
+    rect_columns = grid.columns
     small, large = _split_levels(stats, broadcast_bytes)
     parts = []
     if small:
         cover = F.broadcast(_level_covers(leveled, small, sizes))
         keyed = _keyed_levels(points, small, sizes)
         joined = keyed.join(cover, on=["_level", "_cx", "_cy"], how="inner").where(_contains())
-        parts.append(joined.select(*points.columns, *rects.columns))
+        parts.append(joined.select(*points.columns, *rect_columns))
     for level in large:
         cover = _cover(leveled.where(F.col("_level") == level).drop("_level"), sizes[level])
         joined = _keyed(points, sizes[level]).join(cover, on=["_cx", "_cy"], how="inner").where(_contains())
-        parts.append(joined.select(*points.columns, *rects.columns))
+        parts.append(joined.select(*points.columns, *rect_columns))
     if not parts:
-        schema = T.StructType(list(points.schema.fields) + list(rects.schema.fields))
+        schema = T.StructType(list(points.schema.fields) + list(grid.schema.fields))
         return points.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, parts)
 
