@@ -40,12 +40,14 @@ def brace_field_count(spark: SparkSession, tables_dir: str, output: str | None =
     """Records per raw ninth field, also written as ``field TAB n`` lines.
 
     The lines replace whatever ``output`` held before (a new folder under the
-    checkpoint root when not given). The counts are cached for the write and
+    checkpoint root when not given); records with fewer than nine pieces are
+    written to ``output.quarantine``. The counts are cached for the write and
     returned, so they are computed once.
     """
+    path = output or fresh_folder(spark, "field-count")
     counts = count_by_record_field(spark, tables_dir, FIELD_INDEX).persist()
-    text.write_lines(counts, field_count_line(F.col("field"), F.col("n")), output or fresh_folder(spark, "field-count"),
-                     text.OVERWRITE)
+    text.write_lines(counts, field_count_line(F.col("field"), F.col("n")), path, text.OVERWRITE)
+    short_records(spark, tables_dir).write.mode(text.OVERWRITE).parquet(path.rstrip("/") + ".quarantine")
     return counts
 
 

@@ -38,9 +38,23 @@ def join_pairs(spark: SparkSession, tables_dir: str, window=None, cell_size: int
     return S.spatial_join(points, rects, cell_size).select("rect_id", "x", "y")
 
 
-def _write_and_read_back(spark: SparkSession, pairs: DataFrame, output: str | None) -> DataFrame:
+def write_quarantine(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write the rejected point lines (latest deliveries) and rectangle lines with their reasons."""
+    from planar.sources.points import read_points
+    from planar.sources.rectangles import read_rectangles
+
+    read_points(spark, tables_dir).where(F.col("reason").isNotNull()).select("src", "line", "reason") \
+        .write.mode(text.ERROR_IF_EXISTS).parquet(f"{folder}/points")
+    read_rectangles(spark, tables_dir).where(F.col("reason").isNotNull()).select("src", "line", "reason") \
+        .write.mode(text.ERROR_IF_EXISTS).parquet(f"{folder}/rectangles")
+
+
+def _write_and_read_back(spark: SparkSession, tables_dir: str, pairs: DataFrame, output: str | None) -> DataFrame:
+    """Write pairs as text to ``output`` (refusing an existing folder), rejected input lines to
+    ``output + ".quarantine"``, and return the written lines parsed back."""
     path = output or fresh_folder(spark, "join-pairs")
     text.write_lines(pairs, join_pair_line(F.col("rect_id"), F.col("x"), F.col("y")), path, text.ERROR_IF_EXISTS)
+    write_quarantine(spark, tables_dir, path.rstrip("/") + ".quarantine")
     return text.parse_pair_lines(text.read_lines(spark, path))
 
 
@@ -48,10 +62,11 @@ def spatial_join_all(spark: SparkSession, tables_dir: str, output: str | None =
     """Pair every point with every rectangle containing it and write ``rect_id TAB (x,y)`` lines.
 
     The pairs are written to ``output`` (a new folder under the checkpoint root when
-    not given; an existing folder is refused) and the written lines are returned
-    parsed back as rect_id, x, y.
+    not given; an existing folder is refused), rejected point and rectangle lines
+    with their reasons to ``output.quarantine``, and the written lines are
+    returned parsed back as rect_id, x, y.
     """
-    return _write_and_read_back(spark, join_pairs(spark, tables_dir, None, cell_size), output)
+    return _write_and_read_back(spark, tables_dir, join_pairs(spark, tables_dir, None, cell_size), output)
 
 
 def spatial_join_window(
@@ -66,7 +81,7 @@ def spatial_join_window(
     if window_id is None:
         window_id = default_window_id(spark, tables_dir)
     window = window_bounds(spark, tables_dir, window_id)
-    return _write_and_read_back(spark, join_pairs(spark, tables_dir, window, cell_size), output)
+    return _write_and_read_back(spark, tables_dir, join_pairs(spark, tables_dir, window, cell_size), output)
 
 
 def window_filter_points(spark: SparkSession, tables_dir: str, window_id: int | None = None) -> DataFrame:
@@ -124,7 +139,7 @@ def window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_counts_of(spark: SparkSession, tables_dir: str, locations: DataFrame) -> DataFrame:
     """Window counts for given point locations (x, y, n) against the stored windows and rectangles."""
-    boxes = window_boxes(spark, tables_dir)
+    boxes = S.RectangleGrid(window_boxes(spark, tables_dir), id_col="window_id")
     points_in = (
         S.spatial_join(locations, boxes, id_col="window_id")
         .groupBy("window_id").agg(F.sum("n").alias("points"))

@@ -51,6 +51,16 @@ def test_partial_window_is_rejected(spark, small):
         J.spatial_join_window(spark, small, 4)
 
 
+def test_quarantine_keeps_rejected_lines(spark, scratch_dir):
+    rows = T.points(*POINTS) + [{"src": "pts/a.txt", "landed_at": T.T0, "line": "oops"}]
+    folder = T.write_tables(scratch_dir + "/q", point_lines=rows, rect_lines=T.rects(*RECTS, "r9,1"))
+    out = scratch_dir + "/qpairs"
+    assert pairs(J.spatial_join_all(spark, folder, output=out)) == ALL_PAIRS
+    q = {(r["line"], r["reason"]) for r in spark.read.parquet(out + ".quarantine/points").collect()}
+    assert q == {("oops", "too_few_fields")}
+    assert spark.read.parquet(out + ".quarantine/rectangles").first()["reason"] == "too_few_fields"
+
+
 def test_point_outside_every_rectangle_and_inverted_rectangle(spark, scratch_dir):
     folder = T.write_tables(scratch_dir, point_lines=T.points(*POINTS, (9, 9)), rect_lines=T.rects(*RECTS, "r4,5,2,2,6"))
     assert pairs(J.join_pairs(spark, folder)) == ALL_PAIRS
@@ -61,6 +71,7 @@ def test_written_pairs_refuse_existing_folder(spark, small, scratch_dir):
     assert pairs(J.spatial_join_all(spark, small, output=out)) == ALL_PAIRS
     lines = sorted(r[0] for r in spark.read.text(out).collect())
     assert "r1\t(2,2)" in lines
+    assert spark.read.parquet(out + ".quarantine/points").count() == 0
     with pytest.raises(Exception):
         J.spatial_join_all(spark, small, output=out)
 
