@@ -45,9 +45,14 @@ def brace_field_count(spark: SparkSession, tables_dir: str, output: str | None =
     returned, so they are computed once.
     """
     path = output or fresh_folder(spark, "field-count")
-    counts = count_by_record_field(spark, tables_dir, FIELD_INDEX).persist()
-    text.write_lines(counts, field_count_line(F.col("field"), F.col("n")), path, text.OVERWRITE)
-    short_records(spark, tables_dir).write.mode(text.OVERWRITE).parquet(path.rstrip("/") + ".quarantine")
+    recs = R.record_pieces(_records(spark, tables_dir), FIELD_INDEX).persist()
+    try:
+        counts = recs.where(F.col("pieces") > FIELD_INDEX).groupBy("field").agg(F.count(F.lit(1)).alias("n")).persist()
+        text.write_lines(counts, field_count_line(F.col("field"), F.col("n")), path, text.OVERWRITE)
+        short = recs.where(F.col("pieces") <= FIELD_INDEX).select("path", "end_offset", "record", F.col("pieces").cast("int"))
+        short.write.mode(text.OVERWRITE).parquet(path.rstrip("/") + ".quarantine")
+    finally:
+        recs.unpersist()
     return counts
 
 
