@@ -35,8 +35,8 @@ def nearest_centre(x: Column, y: Column, centres) -> Column:
     """struct(distance, cluster_id, cx, cy) of the nearest centre, ties to the lowest id.
 
     ``centres`` is a non-empty sequence of (cluster_id, cx, cy). Ids and
-    coordinates enter the plan as constant arrays, which generated code reads by
-    reference: successive rounds with the same K reuse the compiled code.
+    coordinates enter the plan as constant arrays, which generated code reads through
+    an object handle: successive rounds with the same K reuse the compiled code.
     """
     if not centres:
         raise ValueError("no centres to assign to")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the line-parsing rules, as reusable CTE bodies.
+"""SQL (DuckDB dialect) stating the expected results for the line-parsing rules, as reusable CTE bodies.
 
 The raw tables are expected as views named after them (point_lines, rect_lines,
 seed_lines, window_args, record_lines). These constants restate the reader rules

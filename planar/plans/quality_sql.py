@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the quality reports, seed checks and single-round k-means."""
+"""SQL (DuckDB) stating the expected results for the quality reports, seed checks and single-round k-means."""
 
 from planar.plans.parsing_sql import POINT_ROWS, POINT_ROWS_DOUBLE, RECT_ROWS, SEED_ROWS
 

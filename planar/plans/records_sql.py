@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the record-count jobs.
+"""SQL (DuckDB) stating the expected results for the record-count jobs.
 
 Each file's text is rebuilt with ``string_agg`` in line order; records are the
 successive matches of ``{[^}]*}``, which starts at the first ``{`` and stops at

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the spatial jobs: plain theta joins over the parsed tables."""
+"""SQL (DuckDB) stating the expected results for the spatial jobs: plain theta joins over the parsed tables."""
 
 from planar.plans.parsing_sql import DEFAULT_WINDOW, POINT_ROWS, RECT_ROWS
 

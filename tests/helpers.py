@@ -1,4 +1,4 @@
-"""Shared test helpers: data folders, DuckDB reference runs and multiset comparison."""
+"""Shared test helpers: data folders, DuckDB runs of expected-result SQL and multiset comparison."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def reference_rows(tables_dir: str, sql: str) -> pd.DataFrame:
+def sql_rows(tables_dir: str, sql: str) -> pd.DataFrame:
     return duck(tables_dir).execute(sql).fetchdf()
 
 
@@ -67,7 +67,7 @@ def frame_rows(pdf: pd.DataFrame) -> list:
 
 
 def assert_same(df, pdf: pd.DataFrame) -> None:
-    """The Spark DataFrame and the reference frame hold the same multiset of rows."""
+    """The Spark DataFrame and the expected frame hold the same multiset of rows."""
     assert list(df.columns) == list(pdf.columns), (df.columns, list(pdf.columns))
     got, want = multiset(spark_rows(df)), multiset(frame_rows(pdf))
     assert len(got) == len(want), (len(got), len(want))
@@ -75,4 +75,4 @@ def assert_same(df, pdf: pd.DataFrame) -> None:
         got_set, want_set = set(got), set(want)
         diff_g = [r for r in got if r not in want_set][:5]
         diff_w = [r for r in want if r not in got_set][:5]
-        raise AssertionError(f"rows differ; only in Spark: {diff_g}; only in reference: {diff_w}")
+        raise AssertionError(f"rows differ; only in Spark: {diff_g}; only in expected: {diff_w}")

@@ -1,4 +1,4 @@
-"""A brute-force k-means over plain Python/numpy, used as the reference in tests."""
+"""A brute-force k-means over plain Python/numpy, used as the expected result in tests."""
 
 from __future__ import annotations
 

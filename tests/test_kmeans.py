@@ -1,4 +1,4 @@
-"""k-means: hand-made cases, a brute-force reference, laws between jobs and restart."""
+"""k-means: hand-made cases, a brute-force k-means, laws between jobs and restart."""
 
 import numpy as np
 import pytest
@@ -9,7 +9,7 @@ from planar.plans import quality_sql as Q
 from planar.plans.parsing_sql import POINT_ROWS_DOUBLE, SEED_ROWS
 from planar.sources.seeds import SeedSetRejected, read_seed_centroids, seed_set_validation
 from tests import tables as T
-from tests.helpers import assert_same, reference_rows, sf_dir
+from tests.helpers import assert_same, sql_rows, sf_dir
 from tests.kmeans_brute import lloyd
 
 PTS = [(0, 0), (0, 2), (100, 100), (100, 102)]
@@ -86,10 +86,10 @@ def test_merging_partial_sums_is_not_averaging_means(spark):
     assert (r["cx"], r["cy"], r["n"]) == (4.0, 8.0, 4)
 
 
-def _reference(d):
-    pts = reference_rows(d, f"WITH {POINT_ROWS_DOUBLE} SELECT x, y FROM points WHERE reason IS NULL").to_numpy(dtype=float)
-    sid = int(reference_rows(d, f"WITH {SEED_ROWS} SELECT min(set_id) AS s FROM seed_sets WHERE reason IS NULL").s[0])
-    sd = reference_rows(d, f"WITH {SEED_ROWS} SELECT cluster_id, cx, cy FROM seed_centres WHERE set_id = {sid}")
+def _expected_inputs(d):
+    pts = sql_rows(d, f"WITH {POINT_ROWS_DOUBLE} SELECT x, y FROM points WHERE reason IS NULL").to_numpy(dtype=float)
+    sid = int(sql_rows(d, f"WITH {SEED_ROWS} SELECT min(set_id) AS s FROM seed_sets WHERE reason IS NULL").s[0])
+    sd = sql_rows(d, f"WITH {SEED_ROWS} SELECT cluster_id, cx, cy FROM seed_centres WHERE set_id = {sid}")
     return pts, sid, [tuple(r) for r in sd.itertuples(index=False)]
 
 
@@ -100,7 +100,7 @@ def close(a, b):
 @pytest.mark.parametrize("data", ["sf0.001", "sf0.01"])
 def test_rounds_match_brute_force(spark, data):
     d = sf_dir(data)
-    pts, sid, sd = _reference(d)
+    pts, sid, sd = _expected_inputs(d)
     hist, sizes, stopped, entering = lloyd(pts, sd, 20, 5.0)
     want = [(it, c, x, y) for it, cs in hist for c, (x, y) in sorted(cs.items())]
     got = rows(K.kmeans_until_converged(spark, d), ["iteration", "cluster_id", "cx", "cy"])
@@ -145,9 +145,9 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
-def test_matches_reference_sql(spark, data, job, sql):
+def test_matches_sql(spark, data, job, sql):
     d = sf_dir(data)
-    assert_same(job(spark, d), reference_rows(d, sql))
+    assert_same(job(spark, d), sql_rows(d, sql))
 
 
 def test_every_seed_set_runs_like_a_single_run(spark):

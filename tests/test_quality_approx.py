@@ -7,7 +7,7 @@ from planar.plans import quality_jobs as J
 from planar.plans import quality_sql as Q
 from planar.plans.parsing_sql import POINT_ROWS
 from planar.plans.quality_sql import ASSIGN_NEAREST
-from tests.helpers import assert_same, reference_rows, sf_dir
+from tests.helpers import assert_same, sql_rows, sf_dir
 
 SQL_CASES = [
     (J.point_line_quality, Q.POINT_LINE_QUALITY), (J.rect_line_quality, Q.RECT_LINE_QUALITY),
@@ -17,24 +17,24 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
-def test_matches_reference_sql(spark, data, job, sql):
+def test_matches_sql(spark, data, job, sql):
     d = sf_dir(data)
-    assert_same(job(spark, d), reference_rows(d, sql))
+    assert_same(job(spark, d), sql_rows(d, sql))
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_sketches_stay_within_their_bounds(spark, data):
     d = sf_dir(data)
-    exact = reference_rows(d, f"WITH {POINT_ROWS} SELECT count(DISTINCT (x, y)) AS locs, count(*) AS n FROM valid_points")
+    exact = sql_rows(d, f"WITH {POINT_ROWS} SELECT count(DISTINCT (x, y)) AS locs, count(*) AS n FROM valid_points")
     locs, n = int(exact.locs[0]), int(exact.n[0])
     r = A.approx_distinct_locations(spark, d).first()
     assert r["points"] == n and abs(r["estimate"] - locs) <= 0.02 * locs
-    counts = reference_rows(d, f"WITH {POINT_ROWS} SELECT x, y, count(*) AS c FROM valid_points GROUP BY 1, 2")
+    counts = sql_rows(d, f"WITH {POINT_ROWS} SELECT x, y, count(*) AS c FROM valid_points GROUP BY 1, 2")
     true = {(int(a), int(b)): int(c) for a, b, c in counts.itertuples(index=False)}
     hot = {(r["x"], r["y"]): r["estimate"] for r in A.approx_hot_locations(spark, d, 0.01).collect()}
     assert all(k in hot for k, c in true.items() if c >= 0.01 * n)
     assert all(true[k] >= 0.005 * n and abs(v - true[k]) <= 0.001 * n for k, v in hot.items())
-    dist = sorted(reference_rows(d, ASSIGN_NEAREST).distance)
+    dist = sorted(sql_rows(d, ASSIGN_NEAREST).distance)
     for row in A.approx_distance_quantiles(spark, d).collect():
         rank = sum(1 for x in dist if x <= row["distance"])
         assert abs(rank - row["q"] * len(dist)) <= 0.001 * len(dist) + 1
@@ -42,7 +42,7 @@ def test_sketches_stay_within_their_bounds(spark, data):
 
 def test_sample_is_reproducible_and_sized(spark):
     d = sf_dir("sf0.01")
-    n = int(reference_rows(d, f"WITH {POINT_ROWS} SELECT count(*) AS n FROM valid_points").n[0])
+    n = int(sql_rows(d, f"WITH {POINT_ROWS} SELECT count(*) AS n FROM valid_points").n[0])
     a = sorted(tuple(r) for r in A.sample_point_lines(spark, d, 0.2, 7).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:

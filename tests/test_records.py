@@ -6,7 +6,7 @@ from planar.plans import record_jobs as J
 from planar.plans import records_sql as Q
 from planar.sources import records as R
 from tests import tables as T
-from tests.helpers import assert_same, duck, reference_rows, sf_dir
+from tests.helpers import assert_same, duck, sql_rows, sf_dir
 
 
 def frame(spark, folder, chunk=R.CHUNK_LINES):
@@ -31,6 +31,7 @@ def brute(files):
     return sorted(recs), sorted(tails)
 
 
+# Small made-up export snippets covering arrays, nesting, quotes, truncation and line endings.
 CASES = {
     "array": '[{"a":1},\n{"a":2}]',
     "nested": '{"b":{"c":2},"d":3}',
@@ -96,9 +97,9 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
-def test_matches_reference_sql(spark, data, job, sql):
+def test_matches_sql(spark, data, job, sql):
     d = sf_dir(data)
-    assert_same(job(spark, d), reference_rows(d, sql))
+    assert_same(job(spark, d), sql_rows(d, sql))
 
 
 def test_short_records_and_distinct_estimates(spark):
@@ -107,6 +108,6 @@ def test_short_records_and_distinct_estimates(spark):
     assert all(r["pieces"] < 9 for r in short)
     summary = J.record_field_summary(spark, d).first()
     assert summary["short"] == len(short)
-    per_file = reference_rows(d, Q.FIELD_COUNTS_BY_FILE).groupby("path").size().to_dict()
+    per_file = sql_rows(d, Q.FIELD_COUNTS_BY_FILE).groupby("path").size().to_dict()
     for r in J.approx_distinct_fields_per_file(spark, d).collect():
         assert abs(r["estimate"] - per_file[r["path"]]) <= max(1, 0.05 * per_file[r["path"]])

@@ -1,4 +1,4 @@
-"""Spatial readers and joins: small hand-made cases, reference SQL and plan shape."""
+"""Spatial readers and joins: small hand-made cases, expected-result SQL and plan shape."""
 
 import random
 
@@ -12,7 +12,7 @@ from planar.sources.points import read_points
 from planar.sources.rectangles import read_rectangles
 from planar.sources.windows import WindowRejected
 from tests import tables as T
-from tests.helpers import assert_same, reference_rows, sf_dir
+from tests.helpers import assert_same, sql_rows, sf_dir
 
 POINTS = [(2, 2), (3, 4), (3, 4), (5, 6), (4, 9), (6, 5)]
 RECTS = ["r1,2,2,5,6", "r2,3,4,6,8", "r3,20,20,21,21"]
@@ -146,6 +146,6 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
-def test_matches_reference_sql(spark, data, job, sql):
+def test_matches_sql(spark, data, job, sql):
     d = sf_dir(data)
-    assert_same(job(spark, d), reference_rows(d, sql))
+    assert_same(job(spark, d), sql_rows(d, sql))
