@@ -468,16 +468,6 @@ def kmeans_best_seed_set(spark: SparkSession, tables_dir: str, k: int | None = N
     return spark.createDataFrame(rows, "set_id bigint, cluster_id int, cx double, cy double, status string, sse double")
 
 
-def read_seed_centroids(spark: SparkSession, tables_dir: str, set_id: int | None = None) -> DataFrame:
-    """The centres of one accepted seed set (default: the lowest accepted); fails for a rejected set."""
-    from planar.sources.seeds import read_seed_centroids as read
-
-    return read(spark, tables_dir, set_id)
-
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["SeedSetRejected"]
-
-
 def kmeans_minibatch(
     spark: SparkSession, tables_dir: str, set_id: int | None = None, batches: int = 10,
     fraction: float = 0.1, seed: int = 7,

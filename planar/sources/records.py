@@ -90,7 +90,6 @@ def _frame(lines: DataFrame, chunk_lines: int = CHUNK_LINES):
     )
     through = Window.partitionBy("path", "chunk", "line_no").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     pieces = pieces.withColumn("upto", F.sum(F.octet_length("piece") + 1).over(through)).where(F.col("piece").contains("{"))
-    open_at = F.instr("piece", "{")
     from_open = F.expr("substring(piece, instr(piece, '{'))")
     closed = F.col("pos") < F.col("npieces") - 1
     single = pieces.where(closed).select(
@@ -104,7 +103,6 @@ def _frame(lines: DataFrame, chunk_lines: int = CHUNK_LINES):
         (F.col("start") + F.col("rest_off") + piece_start
          + F.octet_length(F.expr("substring(piece, 1, instr(piece, '{') - 1)"))).alias("open_offset"),
     )
-    del open_at
     heads = st.where(inside & F.col("has_close")).select(
         "path", F.col("line_no").alias("key"), "line_no", F.expr("substring(line, 1, head_chars)").alias("text"),
         (F.col("start") + F.col("rest_off")).alias("end_offset"), F.lit(None).cast("bigint").alias("open_offset"),
