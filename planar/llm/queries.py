@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import bpe, decontaminate, outliers
+from planar.llm import bpe, decontaminate, language_id, line_blocks, outliers, secrets, site_quality, toxicity
 from planar.session import table_path
 
 
@@ -30,3 +30,52 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its number of byte-level BPE ids, and digests of the ids and of what they decode to."""
     return bpe.round_trip_digests(spark, _table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document from its text, its declared language and its source."""
+    docs = _table(spark, tables_dir, "documents")
+    languages, model = language_id.train(docs, "lang")
+    rows = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"))
+    return language_id.identify(spark, rows, languages, model)
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every page from its main text, its markup, its address suffix and its host."""
+    languages, model = language_id.train(_table(spark, tables_dir, "documents"), "lang")
+    pages = _table(spark, tables_dir, "pages")
+    host = F.regexp_extract("url", r"^[a-z]+://(?:[^/@]*@)?(?:www\.)?([^/:?#]+)", 1)
+    evidence = pages.select(
+        F.col("page_id").alias("doc_id"), F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z-]+)""", 1).alias("declared"),
+        F.regexp_extract(host, r"\.([^.]+)$", 1).alias("suffix"), host.alias("host"))
+    texts = line_blocks.extract_pages(pages).select(F.col("page_id").alias("doc_id"), "text")
+    return language_id.identify(spark, texts.join(evidence, "doc_id"), languages, model).withColumnRenamed("doc_id", "page_id")
+
+
+def site_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document from its text and from what its source and the source's section are like."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path"))
+    return site_quality.score_sites(spark, docs, _table(spark, tables_dir, "labels"))
+
+
+def linked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the credentials found by plain patterns, and all spans including linked parts."""
+    found = secrets.find_secrets(spark, _table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("strong", lambda s: secrets.kind_name(s["kind"]) == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(count(kind) for kind in secrets.STRONG), F.sha2(secrets.spans_text(F.col("strong")).cast("binary"), 256).alias("base_sha256"),
+        secrets.spans_text(F.array_sort(F.concat("strong", "linked"))).alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return line_blocks.extract_pages(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the rest are marked as held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train(spark, docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
