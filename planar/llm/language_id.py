@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from planar.llm.logistic import bounded_sample
 from planar.llm.storage import written
-from planar.llm.textbatch import Texts, pieces
+from planar.llm.textbatch import Texts, byte_set, pieces
 
 #: Trigrams are counted in this many buckets.
 BUCKETS = 1 << 15
@@ -32,7 +32,9 @@ PRIOR_ROWS = 20.0
 #: Share of rows whose declaration says nothing about their language.
 DECLARED_NOISE = 0.05
 #: A language needs this posterior for its text to be kept.
-MIN_CONFIDENCE = 0.6
+MIN_CONFIDENCE = 0.5
+
+_LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 
 def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -91,10 +93,12 @@ def identify(spark: SparkSession, docs: DataFrame, languages: list[str], model:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for piece in pieces(batches, "text", 2 << 20):
-            buckets, row = _trigrams(Texts(piece.column("text")))
+            texts = Texts(piece.column("text"))
+            buckets, row = _trigrams(texts)
+            letters = texts.sum_by_text(_LETTERS[texts.data])
             rest = [name for name in piece.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays(
-                [piece.column(name) for name in rest] + [pa.array(np.bincount(row, minlength=piece.num_rows).astype(np.int64))]
+                [piece.column(name) for name in rest] + [pa.array(letters)]
                 + [pa.array(np.bincount(row, weights=table[buckets, i], minlength=piece.num_rows)) for i in ids],
                 names=rest + ["letters"] + [f"t{i}" for i in ids])
 

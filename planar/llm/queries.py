@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm import bpe, decontaminate, language_id, line_blocks, outliers, secrets, site_quality, toxicity
+from planar.llm import bpe, decontaminate, language_id, line_blocks, minmax_dedup, outliers, secrets, site_quality, suffix_dedup, toxicity
 from planar.session import table_path
 
 
@@ -79,3 +79,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(spark, docs, _table(spark, tables_dir, "labels").where(~held_out))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 percent or more."""
+    return minmax_dedup.find_near_duplicates(spark, _table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, what is left once strings of 100 bytes that occur earlier are removed."""
+    found = suffix_dedup.find_repeats(spark, _table(spark, tables_dir, "documents"))
+    removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda total, n: total + n)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), "kept_sha256")

@@ -98,18 +98,28 @@ class Texts:
         return np.flatnonzero(edge_starts), np.flatnonzero(edge_ends)
 
 
+_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _power_tables(length: int) -> list[np.ndarray]:
+    """Powers of the hash base and of its inverse, kept for the next batch of this worker."""
+    if len(_powers[0]) < length:
+        for i, base in enumerate((_BASE, _BASE_INVERSE)):
+            table = np.full(length + length // 8, base, dtype=np.uint64)
+            table[0] = 1
+            _powers[i] = np.multiply.accumulate(table)
+    return _powers
+
+
 class SpanHasher:
     """64-bit hashes of any byte spans of an array, from one pass of prefix sums."""
 
     def __init__(self, data: np.ndarray):
-        powers = np.full(len(data) + 1, _BASE, dtype=np.uint64)
-        powers[0] = 1
-        self._back = np.full(len(data) + 1, _BASE_INVERSE, dtype=np.uint64)
-        self._back[0] = 1
-        np.multiply.accumulate(powers, out=powers)
-        np.multiply.accumulate(self._back, out=self._back)
+        powers, self._back = _power_tables(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=self._sums[1:])
+        values = _BYTE_VALUES[data]
+        values *= powers[:len(data)]
+        np.cumsum(values, out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._back[starts] + (ends - starts).astype(np.uint64))
