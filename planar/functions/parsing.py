@@ -11,25 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer field: optional sign and 1 to 18 ASCII digits (always fits a BIGINT).
-INTEGER_18 = r"^[+-]?[0-9]{1,18}$"
+# Every pattern ends in \z: $ would also match before a final line terminator.
 # A cluster id: optional sign and ASCII digits; range is checked by the INT cast.
-INTEGER_ANY = r"^[+-]?[0-9]+$"
+INTEGER_ANY = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with at most one point and at least one
 # digit, then an optional exponent. NaN, Infinity and full-width digits never match.
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Whole-line forms. Each rule is one anchored regex over the cleaned line, so the
 # validity test stays a single small expression wherever the optimizer inlines it.
 _INT = r"[+-]?[0-9]{1,18}"
 _DEC = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _REST = r"(?:,.*)?"
-INTEGER_POINT_LINE = rf"(?s)^ *{_INT} *, *{_INT} *{_REST}$"
-DECIMAL_POINT_LINE = rf"(?s)^ *{_DEC} *, *{_DEC} *{_REST}$"
-RECT_CORNERS = rf"(?s)^[^,]*,(?: *{_INT} *,){{3}} *{_INT} *{_REST}$"
-FIRST_PIECE = r"^([^,]*)"
-SECOND_PIECE = r"^[^,]*,([^,]*)"
-BLANK_LINE = r"^ *$"
+INTEGER_POINT_LINE = rf"(?s)^ *{_INT} *, *{_INT} *{_REST}\z"
+DECIMAL_POINT_LINE = rf"(?s)^ *{_DEC} *, *{_DEC} *{_REST}\z"
+RECT_CORNERS = rf"(?s)^[^,]*,(?: *{_INT} *,){{3}} *{_INT} *{_REST}\z"
+BLANK_LINE = r"^ *\z"
 
 # Quarantine reasons, in order of precedence.
 BLANK = "blank"
@@ -67,24 +64,6 @@ def is_blank(text: Column) -> Column:
     return text.rlike(BLANK_LINE)
 
 
-def is_integer(piece: Column, pattern: str = INTEGER_18) -> Column:
-    return F.trim(piece).rlike(pattern)
-
-
-def is_decimal(piece: Column) -> Column:
-    return F.trim(piece).rlike(DECIMAL)
-
-
-def as_bigint(piece: Column) -> Column:
-    """The trimmed piece as BIGINT; callers only use it where ``is_integer`` holds."""
-    return F.trim(piece).try_cast("bigint")
-
-
-def as_double(piece: Column) -> Column:
-    """The nearest double to the trimmed decimal piece."""
-    return F.trim(piece).try_cast("double")
-
-
 def first_reason(*checks: tuple[Column, str]) -> Column:
     """The reason of the first failing check, or null when every check passes.
 

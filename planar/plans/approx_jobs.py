@@ -33,6 +33,10 @@ def approx_distinct_locations(spark: SparkSession, tables_dir: str, lg_config_k:
     )
 
 
+# Least share that the frequent-items summary takes; below it every location is counted.
+MIN_SUPPORT = 0.0001
+
+
 def approx_hot_locations(spark: SparkSession, tables_dir: str, s: float = 0.01) -> DataFrame:
     """Locations holding at least a share ``s`` of all valid points, found in bounded memory.
 
@@ -47,6 +51,10 @@ def approx_hot_locations(spark: SparkSession, tables_dir: str, s: float = 0.01)
     pts = valid_points(spark, tables_dir, "integer", ("x", "y")).withColumn(
         "loc", F.concat_ws(",", F.col("x").cast("string"), F.col("y").cast("string"))
     )
+    if s / 2 < MIN_SUPPORT:
+        counts = pts.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
+        total = counts.agg(F.sum("n")).scalar()
+        return counts.where(F.col("n") >= F.lit(s) * total).select("x", "y", F.col("n").cast("double").alias("estimate"))
     candidates = pts.stat.freqItems(["loc"], support=s / 2).first()[0] or []
     is_candidate = F.col("loc").isin(list(candidates)) if candidates else F.lit(False)
     counted = pts.groupBy(F.when(is_candidate, F.col("loc")).alias("cand")).agg(F.count(F.lit(1)).alias("n"))

@@ -3,13 +3,14 @@
 Every job shares one loop (:func:`planar.operators.clustering.run_kmeans_many`):
 rounds run on distinct point locations weighted by their counts, cached for the
 duration of the run; each round returns at most K rows per seed set to the
-driver. Jobs over every seed file run all sets in the same passes, in batches
-that bound the number of centres held at once.
+driver. Jobs over every seed file run one loop per set over the same cached
+locations, several at once.
 
 Snapshots: the single-set jobs write each round's centres as text lines
 ``id,x,y`` (or ``id,x,y,Not Converged`` for the status job) into
 ``<snapshot_dir>/round=<n>``. A run started again on the same folder reloads
-the completed rounds and continues from the last one, giving the same result.
+the completed rounds and continues from the last one, giving the same result. The
+folder also holds what the run started from; a run from other seeds or points is refused.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from planar.functions import formatting as fmt
 from planar.functions.geometry import squared_distance
+from planar.functions.parsing import clean_line
 from planar.operators import clustering as C
 from planar.operators.spatial import window_filter
 from planar.session import fresh_folder, list_dir, write_small_text
@@ -94,6 +96,16 @@ def _snapshot_writer(spark: SparkSession, snapshot_dir: str, with_status: bool):
     return write
 
 
+def _claim_folder(spark: SparkSession, snapshot_dir: str, seeds: dict, window) -> None:
+    """Note in ``snapshot_dir`` what the run starts from, or check that an earlier run started from the same."""
+    start = [f"window {window}", *snapshot_lines(seeds, False)]
+    folder = f"{snapshot_dir}/start"
+    if "_SUCCESS" not in list_dir(spark, folder):
+        write_small_text(spark, folder, start)
+    elif sorted(r[0] for r in text.read_lines(spark, folder).collect()) != sorted(start):
+        raise ValueError(f"{snapshot_dir} holds the rounds of a run from other seeds or another window")
+
+
 def _restore_rounds(spark: SparkSession, snapshot_dir: str, seeds: dict, threshold, max_iter: int) -> list:
     """Completed rounds found in ``snapshot_dir``, contiguous from round 0."""
     done = []
@@ -106,7 +118,8 @@ def _restore_rounds(spark: SparkSession, snapshot_dir: str, seeds: dict, thresho
         count += 1
     if count == 0:
         return []
-    lines = text.read_lines(spark, snapshot_dir).where(F.col("round") < count)
+    folders = [_round_folder(snapshot_dir, i) for i in range(count)]
+    lines = spark.read.option("lineSep", "\n").option("basePath", snapshot_dir).text(folders)
     parsed = parse_seed_lines(lines.withColumnRenamed("value", "line")).where(~F.col("blank"))
     rows = parsed.select("round", "cluster_id", "cx", "cy").collect()
     by_round = {i: {} for i in range(count)}
@@ -134,6 +147,7 @@ def run_single(
     restored, on_round = {}, None
     if write_snapshots:
         snapshot_dir = snapshot_dir or fresh_folder(spark, f"kmeans-{sid}")
+        _claim_folder(spark, snapshot_dir, seeds, window)
         restored = {sid: _restore_rounds(spark, snapshot_dir, seeds, threshold if stop_early else None, max_iter)}
         on_round = _snapshot_writer(spark, snapshot_dir, status_lines)
     runs = C.run_kmeans_many(
@@ -217,26 +231,36 @@ def _final_centres(spark, tables_dir, set_id, max_iter, threshold):
     return sorted((cid, xy[0], xy[1]) for cid, xy in centres.items())
 
 
-def kmeans_label_points(
-    spark: SparkSession, tables_dir: str, set_id: int | None = None, max_iter: int = DEFAULT_MAX_ITER,
-    threshold: float = DEFAULT_THRESHOLD,
-) -> DataFrame:
-    """Every valid point with its nearest reported centre: src, line, x, y, cluster_id, cx, cy."""
+def _labelled_points(spark, tables_dir, set_id, max_iter, threshold) -> DataFrame:
     centres = _final_centres(spark, tables_dir, set_id, max_iter, threshold)
     labelled = C.assign_nearest(clustering_points(spark, tables_dir), centres)
     return labelled.select("src", "line", "x", "y", "cluster_id", "cx", "cy")
 
 
+def _labelled_line():
+    return fmt.labelled_point_line(F.col("cluster_id"), F.col("cx"), F.col("cy"), clean_line(F.col("line")))
+
+
+def kmeans_label_points(
+    spark: SparkSession, tables_dir: str, set_id: int | None = None, max_iter: int = DEFAULT_MAX_ITER,
+    threshold: float = DEFAULT_THRESHOLD, output: str | None = None,
+) -> DataFrame:
+    """Every valid point with its nearest reported centre: src, line, x, y, cluster_id, cx, cy.
+
+    Also writes ``id,centroid: cx,cy TAB original line`` for each point to ``output`` (a new
+    folder under the checkpoint root when not given; an existing folder is refused).
+    """
+    labelled = _labelled_points(spark, tables_dir, set_id, max_iter, threshold)
+    text.write_lines(labelled, _labelled_line(), output or fresh_folder(spark, "labelled-points"))
+    return labelled
+
+
 def labelled_point_lines(
     spark: SparkSession, tables_dir: str, set_id: int | None = None, max_iter: int = DEFAULT_MAX_ITER,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Labelled points as ``id,centroid: cx,cy TAB original line`` (line cleaned of BOM and CR)."""
-    from planar.functions.parsing import clean_line
-
-    labelled = kmeans_label_points(spark, tables_dir, set_id, max_iter, threshold)
-    line = fmt.labelled_point_line(F.col("cluster_id"), F.col("cx"), F.col("cy"), clean_line(F.col("line")))
-    return labelled.select(line.alias("line"))
+    return _labelled_points(spark, tables_dir, set_id, max_iter, threshold).select(_labelled_line().alias("line"))
 
 
 def cluster_radius(

@@ -11,8 +11,8 @@ from planar.sources import records as R
 from planar.sources import text
 
 FIELD_INDEX = 8
-# HyperLogLog sketch size per export file (2^12 registers, about 1.6 % standard error).
-LG_CONFIG_K = 12
+# HyperLogLog sketch size per export file (2^14 registers, about 0.8 % standard error).
+LG_CONFIG_K = 14
 
 
 def _records(spark, tables_dir) -> DataFrame:
@@ -31,9 +31,32 @@ def counted_fields(spark: SparkSession, tables_dir: str, index: int = FIELD_INDE
     )
 
 
-def count_by_record_field(spark: SparkSession, tables_dir: str, index: int = FIELD_INDEX) -> DataFrame:
-    """Records per raw field value at ``index``; shorter records are left out."""
-    return counted_fields(spark, tables_dir, index).groupBy("field").agg(F.count(F.lit(1)).alias("n"))
+def _count_fields(spark: SparkSession, tables_dir: str, index: int, quarantine: str) -> DataFrame:
+    """Records per raw field at ``index``; shorter records go to ``quarantine``.
+
+    Records are framed once for both. The counts are stored, so nothing stays cached.
+    """
+    recs = R.record_pieces(_records(spark, tables_dir), index).persist()
+    try:
+        counts = recs.where(F.col("pieces") > index).groupBy("field").agg(F.count(F.lit(1)).alias("n"))
+        folder = fresh_folder(spark, "field-counts")
+        counts.write.parquet(folder)
+        short = recs.where(F.col("pieces") <= index).select("path", "end_offset", "record", F.col("pieces").cast("int"))
+        short.write.mode(text.OVERWRITE).parquet(quarantine)
+    finally:
+        recs.unpersist()
+    return spark.read.parquet(folder)
+
+
+def count_by_record_field(
+    spark: SparkSession, tables_dir: str, index: int = FIELD_INDEX, quarantine: str | None = None,
+) -> DataFrame:
+    """Records per raw field value at ``index``.
+
+    Records too short to have that field are written to ``quarantine`` (a new folder
+    under the checkpoint root when not given).
+    """
+    return _count_fields(spark, tables_dir, index, quarantine or fresh_folder(spark, "short-records"))
 
 
 def brace_field_count(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -41,24 +64,17 @@ def brace_field_count(spark: SparkSession, tables_dir: str, output: str | None =
 
     The lines replace whatever ``output`` held before (a new folder under the
     checkpoint root when not given); records with fewer than nine pieces are
-    written to ``output.quarantine``. The counts are cached for the write and
-    returned, so they are computed once.
+    written to ``output.quarantine``.
     """
     path = output or fresh_folder(spark, "field-count")
-    recs = R.record_pieces(_records(spark, tables_dir), FIELD_INDEX).persist()
-    try:
-        counts = recs.where(F.col("pieces") > FIELD_INDEX).groupBy("field").agg(F.count(F.lit(1)).alias("n")).persist()
-        text.write_lines(counts, field_count_line(F.col("field"), F.col("n")), path, text.OVERWRITE)
-        short = recs.where(F.col("pieces") <= FIELD_INDEX).select("path", "end_offset", "record", F.col("pieces").cast("int"))
-        short.write.mode(text.OVERWRITE).parquet(path.rstrip("/") + ".quarantine")
-    finally:
-        recs.unpersist()
+    counts = _count_fields(spark, tables_dir, FIELD_INDEX, path.rstrip("/") + ".quarantine")
+    text.write_lines(counts, field_count_line(F.col("field"), F.col("n")), path, text.OVERWRITE)
     return counts
 
 
 def field_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ninth-field counts as ``field TAB n`` lines."""
-    counts = count_by_record_field(spark, tables_dir, FIELD_INDEX)
+    counts = counted_fields(spark, tables_dir).groupBy("field").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(field_count_line(F.col("field"), F.col("n")).alias("line"))
 
 

@@ -1,9 +1,9 @@
 """Point lines: keep each file's latest delivery, then parse ``x,y`` with a reason.
 
 Delivered point files may land more than once (same ``src``, later
-``landed_at``); only the latest delivery of a file counts. The latest landing
-time per file is a one-row-per-file aggregate, joined back with a left semi
-join, so the lines themselves are never sorted or windowed per file.
+``landed_at``); only the latest delivery of a file counts. The few superseded
+deliveries are found from two narrow columns and removed by a broadcast anti
+join, so the lines themselves are not shuffled.
 """
 
 from __future__ import annotations
@@ -15,10 +15,26 @@ from planar.functions import parsing as P
 from planar.sources.tables import POINT_LINES, raw_table
 
 
-def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """Rows of ``lines`` (src, landed_at, ...) that belong to the latest delivery of their src."""
-    latest = lines.groupBy("src").agg(F.max("landed_at").alias("landed_at"))
-    return lines.join(latest, on=["src", "landed_at"], how="left_semi")
+# Superseded deliveries that are broadcast at most; more are removed by a shuffle join.
+MAX_SUPERSEDED = 50_000
+
+
+def latest_deliveries(lines: DataFrame, max_superseded: int = MAX_SUPERSEDED) -> DataFrame:
+    """Rows of ``lines`` (src, landed_at, ...) that belong to the latest delivery of their src.
+
+    Reads the two key columns once when called, to learn which deliveries are superseded.
+    """
+    deliveries = lines.groupBy("src", "landed_at").agg(F.lit(1).alias("one"))
+    latest = lines.groupBy("src").agg(F.max("landed_at").alias("latest"))
+    old = deliveries.join(latest, "src").where(F.col("landed_at") < F.col("latest"))
+    found = old.select("src", F.unix_micros("landed_at").alias("landed")).limit(max_superseded + 1).collect()
+    if not found:
+        return lines
+    if len(found) > max_superseded:
+        return lines.join(latest.withColumnRenamed("latest", "landed_at"), on=["src", "landed_at"], how="left_semi")
+    gone = lines.sparkSession.createDataFrame(found, "old_src string, old_landed bigint")
+    superseded = (F.col("src") == F.col("old_src")) & (F.unix_micros("landed_at") == F.col("old_landed"))
+    return lines.join(F.broadcast(gone), superseded, "left_anti")
 
 
 def parse_point_lines(lines: DataFrame, numbers: str = "integer") -> DataFrame:

@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_pair_lines(lines: DataFrame) -> DataFrame:
     """Read ``rect_id TAB (x,y)`` lines back into rect_id, x, y."""
-    pattern = r"^(.*)\t\((-?[0-9]+),(-?[0-9]+)\)$"
+    pattern = r"(?s)^(.*)\t\((-?[0-9]+),(-?[0-9]+)\)\z"
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias("rect_id"),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias("x"),
