@@ -32,6 +32,8 @@ BANDS, BAND_VALUES = 28, 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 #: Shingles of all sets that one task compares, about.
 CELL_SHINGLES = 1_000_000
+#: Entries of a block of the table of sets and shingles.
+BLOCK_VALUES = 4_000_000
 
 _SEEDS = mix(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(2, -1)
 
@@ -138,13 +140,14 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     owner, width = owner[shared], int((counts > 1).sum())
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    rows = 512
+    # Blocks of both tables stay at some tens of megabytes, however many sets there are.
+    rows, columns = max(1, min(512, BLOCK_VALUES // len(sets))), max(1, BLOCK_VALUES // len(sets))
     for start in range(0, len(sets), rows):
         end = min(start + rows, len(sets))
         common = np.zeros((end - start, len(sets)), dtype=np.float32)
-        for low in range(0, width, 4096):
-            a, b = np.searchsorted(column, [low, low + 4096])
-            block = np.zeros((len(sets), min(4096, width - low)), dtype=np.float32)
+        for low in range(0, width, columns):
+            a, b = np.searchsorted(column, [low, low + columns])
+            block = np.zeros((len(sets), min(columns, width - low)), dtype=np.float32)
             block[owner[a:b], column[a:b] - low] = 1
             if block[start:end].any():
                 common += block[start:end] @ block.T

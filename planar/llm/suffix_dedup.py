@@ -34,6 +34,8 @@ LENGTH = 100
 #: A perfect difference set: every residue of the period is a difference of two of these.
 COVER, PERIOD = (0, 1, 6, 15, 22, 26, 45, 55), 57
 SAMPLE_LENGTH = LENGTH - PERIOD + 1
+#: Bytes of text in a shard, about.
+SHARD_BYTES = 4 << 20
 #: Names that one bucket holds, about.
 BUCKET_NAMES = 3_000_000
 
@@ -106,7 +108,7 @@ class Shard:
 def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack texts, which come in order of doc_id, into shards."""
     number = TaskContext.get().partitionId() << 32
-    for piece in pieces(batches, "text"):
+    for piece in pieces(batches, "text", SHARD_BYTES):
         texts = Texts(piece.column("text"))
         ids = piece.column("doc_id").to_numpy(zero_copy_only=False)
         yield pa.RecordBatch.from_arrays([
