@@ -29,6 +29,7 @@ BREAKS = byte_set((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 WINDOW = 10
 #: Evaluation items whose phrases are searched together; more are searched block by block.
 BLOCK_ITEMS = 20_000
+
 SPANS = "doc_id long, n_words long, starts array<int>, ends array<int>, item_ids array<string>"
 
 

@@ -99,7 +99,7 @@ def identify(spark: SparkSession, docs: DataFrame, languages: list[str], model:
             rest = [name for name in piece.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays(
                 [piece.column(name) for name in rest] + [pa.array(letters)]
-                + [pa.array(np.bincount(row, weights=table[buckets, i], minlength=piece.num_rows)) for i in ids],
+                + [pa.array(np.bincount(row, weights=table[buckets, i], minlength=piece.num_rows).astype(float)) for i in ids],
                 names=rest + ["letters"] + [f"t{i}" for i in ids])
 
     tag = F.lower(F.regexp_extract(F.coalesce("declared", F.lit("")), r"^\s*([A-Za-z]+)", 1))
