@@ -14,8 +14,11 @@ falls out of comparing (distance, cluster_id) structs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +28,8 @@ from planar.functions.geometry import euclidean, squared_distance
 # Up to this many centres per expression the nearest-centre search is unrolled
 # into generated code; above it, a higher-order function scans a constant array.
 UNROLL_LIMIT = 64
-
-
-def _lit_double(v: float) -> Column:
-    return F.lit(float(v)).cast("double")
+# Distances that a task holds at once while it assigns locations in several seed sets.
+BLOCK_DISTANCES = 1_000_000
 
 
 def nearest_centre(x: Column, y: Column, centres) -> Column:
@@ -175,6 +176,64 @@ def weighted_locations(points: DataFrame) -> DataFrame:
     return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _sums_in_one_set(locations: DataFrame, centres) -> DataFrame:
+    # The explode (a Generate) materialises the nearest-centre struct once per row;
+    # referenced directly, the optimizer would inline it into every aggregate.
+    near = F.explode(F.array(nearest_centre(F.col("x"), F.col("y"), centres)))
+    tagged = locations.select("x", "y", "n", near.alias("near"))
+    d2 = squared_distance(F.col("x"), F.col("y"), F.col("near.cx"), F.col("near.cy"))
+    return tagged.groupBy(F.col("near.cluster_id").alias("cluster_id")).agg(
+        F.sum(F.col("x") * F.col("n")).alias("sx"), F.sum(F.col("y") * F.col("n")).alias("sy"),
+        F.sum("n").alias("n"), F.sum(d2 * F.col("n")).alias("sse"))
+
+
+def _sums_in_many_sets(locations: DataFrame, seed_sets: dict) -> DataFrame:
+    """Centres of many sets are data, not code: one pass serves all sets and compiles nothing new."""
+    tables = [(sid, np.array([c[0] for c in cs], np.int32), np.array([c[1:] for c in cs], float)) for sid, cs in seed_sets.items()]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros((4, len(ids))) for _, ids, _ in tables]
+        for batch in batches:
+            x, y, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y", "n"))
+            for (_, ids, at), total in zip(tables, sums):
+                step = max(1, BLOCK_DISTANCES // len(ids))
+                for i in range(0, len(x), step):
+                    px, py, w = x[i:i + step], y[i:i + step], n[i:i + step]
+                    # The first of equal distances is that of the lowest id.
+                    distance = np.sqrt((px[:, None] - at[:, 0]) ** 2 + (py[:, None] - at[:, 1]) ** 2)
+                    near = distance.argmin(axis=1)
+                    least = (px - at[near, 0]) ** 2 + (py - at[near, 1]) ** 2
+                    for row, value in enumerate((px * w, py * w, w, least * w)):
+                        total[row] += np.bincount(near, weights=value, minlength=len(ids))
+        for (sid, ids, _), total in zip(tables, sums):
+            seen = total[2] > 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(seen.sum(), sid, np.int64)), pa.array(ids[seen]), *map(pa.array, total[:2, seen]),
+                 pa.array(total[2, seen].astype(np.int64)), pa.array(total[3, seen])],
+                names=["set_id", "cluster_id", "sx", "sy", "n", "sse"])
+
+    partial = locations.select("x", "y", "n").mapInArrow(
+        add_up, "set_id bigint, cluster_id int, sx double, sy double, n bigint, sse double")
+    return partial.groupBy("set_id", "cluster_id").agg(*[F.sum(c).alias(c) for c in ("sx", "sy", "n", "sse")])
+
+
+def location_sums(locations: DataFrame, seed_sets: dict) -> dict:
+    """Assign weighted locations (x, y, n) to the nearest centre of every set, in one pass.
+
+    ``seed_sets`` maps set ids to non-empty lists of (cluster_id, cx, cy). Returns, per set
+    id, rows with cluster_id, sx, sy, n and sse of the clusters that have a point; there
+    are at most as many rows as centres.
+    """
+    seed_sets = {sid: sorted(centres) for sid, centres in seed_sets.items()}
+    if len(seed_sets) == 1:
+        (sid, centres), = seed_sets.items()
+        return {sid: _sums_in_one_set(locations, centres).collect()}
+    found = {sid: [] for sid in seed_sets}
+    for row in _sums_in_many_sets(locations, seed_sets).collect() if seed_sets else []:
+        found[row["set_id"]].append(row)
+    return found
+
+
 def run_kmeans_many(
     locations: DataFrame,
     seed_sets: dict,
@@ -188,8 +247,7 @@ def run_kmeans_many(
     """Run k-means for several seed sets at once over weighted locations (x, y, n).
 
     ``seed_sets`` maps a set id to its centres [(cluster_id, cx, cy), ...].
-    Each round is one aggregation over the locations: every location is assigned
-    in every still-running set (a generated, shuffle-free projection), and the
+    Each round is one pass over the locations for all sets that still run, and the
     partial sums per (set, cluster) are the only rows shuffled and collected.
     ``restored`` maps a set id to rounds already completed (from snapshots);
     those rounds are not recomputed. ``on_round(set_id, round)`` is called after
@@ -217,29 +275,7 @@ def run_kmeans_many(
             ]
             if not active:
                 break
-            parts = []
-            for sid in active:
-                centres = sorted((cid, xy[0], xy[1]) for cid, xy in current[sid].items())
-                near = nearest_centre(F.col("x"), F.col("y"), centres)
-                parts.append(F.struct(F.lit(sid).cast("bigint").alias("set_id"), near.alias("near")))
-            # The explode (a Generate) also materialises the nearest-centre struct once
-            # per row; referenced directly, the optimizer would inline it into every
-            # aggregate and evaluate it several times.
-            tagged = cached.select("x", "y", "n", F.explode(F.array(*parts)).alias("_a"))
-            d2 = squared_distance(F.col("x"), F.col("y"), F.col("_a.near.cx"), F.col("_a.near.cy"))
-            rows = (
-                tagged.groupBy(F.col("_a.set_id").alias("set_id"), F.col("_a.near.cluster_id").alias("cluster_id"))
-                .agg(
-                    F.sum(F.col("x") * F.col("n")).alias("sx"),
-                    F.sum(F.col("y") * F.col("n")).alias("sy"),
-                    F.sum("n").alias("n"),
-                    F.sum(d2 * F.col("n")).alias("sse"),
-                )
-                .collect()
-            )
-            by_set = {sid: [] for sid in active}
-            for row in rows:
-                by_set[int(row["set_id"])].append(row)
+            by_set = location_sums(cached, {sid: [(cid, *xy) for cid, xy in current[sid].items()] for sid in active})
             for sid in active:
                 run = runs[sid]
                 entering = current[sid]

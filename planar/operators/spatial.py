@@ -15,7 +15,8 @@ therefore expand into more than 289 rows, however large it is, while points
 are keyed once per level that actually holds rectangles. Each level is joined
 separately: a level whose expanded rectangles are measured to be small is
 broadcast (points are then never shuffled for it); larger levels use a shuffle
-join, whose skewed partitions adaptive execution splits at run time.
+join of distinct points, whose pairs are repeated afterwards, so that a location
+with a large share of all points is one row of its cell.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from planar.functions.geometry import floor_div, inside_box
+from planar.operators.copies import EXPAND_CHUNK, expand_large, expand_small
 
 FANOUT = 16
 MIN_CELL = 8
@@ -81,15 +83,6 @@ def rectangle_columns(rects: DataFrame) -> DataFrame:
     return narrow.unionByName(wide)
 
 
-def choose_cell_size(rects: DataFrame) -> int:
-    """A base cell size from the rectangles' typical extent (a power of two).
-
-    Twice the median side keeps most rectangles within one or two cells per axis
-    while cells stay small enough that few rectangles share a cell.
-    """
-    return _base_from_histogram(_span_histogram(proper(rects), "rect_id"))
-
-
 def _span_histogram(good: DataFrame, id_col: str) -> list:
     """One pass over proper rectangles: per power-of-two bucket of their larger side,
     the row count and the sums needed to estimate expanded cells for any cell size."""
@@ -107,6 +100,8 @@ def _span_histogram(good: DataFrame, id_col: str) -> list:
 
 
 def _base_from_histogram(hist: list) -> int:
+    """A base cell size of about twice the median side: most rectangles then take one or two
+    cells per axis, while few rectangles share a cell."""
     total = sum(r[1] for r in hist)
     if total == 0:
         return 32
@@ -251,7 +246,7 @@ def spatial_join(
     One small aggregation over the rectangles measures each grid level (an
     estimated size of its expanded cells). Levels that fit the broadcast budget
     together are answered in one pass over the points with a broadcast hash
-    join on (level, cell); each remaining level gets its own shuffle join.
+    join on (level, cell); each remaining level gets its own shuffle join of distinct points.
     """
     grid = rects if isinstance(rects, RectangleGrid) else RectangleGrid(rects, cell_size, id_col)
     leveled, sizes, stats = grid.leveled, grid.sizes, grid.stats
@@ -263,10 +258,13 @@ def spatial_join(
         keyed = _keyed_levels(points, small, sizes)
         joined = keyed.join(cover, on=["_level", "_cx", "_cy"], how="inner").where(_contains())
         parts.append(joined.select(*points.columns, *rect_columns))
+    distinct = points.groupBy(*points.columns).agg(F.count(F.lit(1)).alias("_copies")) if large else None
     for level in large:
         cover = _cover(leveled.where(F.col("_level") == level).drop("_level"), sizes[level])
-        joined = _keyed(points, sizes[level]).join(cover, on=["_cx", "_cy"], how="inner").where(_contains())
-        parts.append(joined.select(*points.columns, *rect_columns))
+        for repeated, expand in ((F.col("_copies") <= EXPAND_CHUNK, expand_small), (F.col("_copies") > EXPAND_CHUNK, expand_large)):
+            keyed = _keyed(distinct.where(repeated), sizes[level])
+            joined = keyed.join(cover, on=["_cx", "_cy"], how="inner").where(_contains())
+            parts.append(expand(joined.select("_copies", *points.columns, *rect_columns), "_copies").select(*points.columns, *rect_columns))
     if not parts:
         schema = T.StructType(list(points.schema.fields) + list(grid.schema.fields))
         return points.sparkSession.createDataFrame([], schema)
@@ -282,23 +280,32 @@ def boxes_with_points(
 ) -> DataFrame:
     """The distinct proper boxes that contain at least one of ``locations`` (x, y).
 
-    A left semi join of the boxes' grid cells against the keyed locations: every
-    box is tested inside each of its cells and no pair is materialised.
+    Levels whose cells fit ``broadcast_bytes`` together are sent to the locations, which
+    then stay where they are; each task reports a box once. For larger levels a left semi
+    join tests every box inside each of its cells.
     """
     leveled, sizes, stats = _plan_levels(boxes, cell_size, id_col)
-    levels = [lv for lv, _ in stats]
-    if not levels:
+    small, large = _split_levels(stats, broadcast_bytes)
+    places = locations.select("x", "y")
+    parts = []
+    if small:
+        cover = F.broadcast(_level_covers(leveled, small, sizes))
+        hits = _keyed_levels(places, small, sizes).join(cover, on=["_level", "_cx", "_cy"]).where(_contains())
+        parts.append(hits.select(*boxes.columns))
+    if large:
+        cover = _level_covers(leveled, large, sizes)
+        keyed = _keyed_levels(places, large, sizes).select(
+            F.col("x").alias("_x"), F.col("y").alias("_y"),
+            F.col("_level").alias("_pl"), F.col("_cx").alias("_px"), F.col("_cy").alias("_py"),
+        )
+        cond = (
+            (F.col("_level") == F.col("_pl")) & (F.col("_cx") == F.col("_px")) & (F.col("_cy") == F.col("_py"))
+            & inside_box(F.col("_x"), F.col("_y"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
+        )
+        parts.append(cover.join(keyed, on=cond, how="left_semi").select(*boxes.columns))
+    if not parts:
         return boxes.limit(0)
-    cover = _level_covers(leveled, levels, sizes)
-    keyed = _keyed_levels(locations.select("x", "y"), levels, sizes).select(
-        F.col("x").alias("_x"), F.col("y").alias("_y"),
-        F.col("_level").alias("_pl"), F.col("_cx").alias("_px"), F.col("_cy").alias("_py"),
-    )
-    cond = (
-        (F.col("_level") == F.col("_pl")) & (F.col("_cx") == F.col("_px")) & (F.col("_cy") == F.col("_py"))
-        & inside_box(F.col("_x"), F.col("_y"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-    )
-    return cover.join(keyed, on=cond, how="left_semi").select(*boxes.columns).distinct()
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def location_counts(points: DataFrame, keys=("x", "y"), weight: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planar.operators import clustering as C
+from planar.operators.copies import expand_copies
 from planar.plans.kmeans_jobs import clustering_points, _seeds
 from planar.sources.points import valid_points
 
@@ -16,8 +17,6 @@ LG_CONFIG_K = 16
 # percentile_approx accuracy: rank error at most N / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
-# Rows generated per task when expanding a group of identical rows.
-EXPAND_CHUNK = 100_000
 
 
 def approx_distinct_locations(spark: SparkSession, tables_dir: str, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
@@ -79,22 +78,6 @@ def approx_distance_quantiles(spark: SparkSession, tables_dir: str, set_id: int
     )
 
 
-def expand_copies(groups: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """One row per copy of each group row (``copy`` numbered from 1 to the count).
-
-    Large groups are first cut into chunks of ``chunk`` copies that are spread
-    over tasks, so a group holding a large share of all rows is not expanded by
-    a single task.
-    """
-    c = F.col(count_col)
-    chunked = groups.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.call_function("div", c - 1, F.lit(chunk).cast("bigint")))))
-    big = chunked.where(c > chunk).repartition("_chunk", *[x for x in groups.columns if x != count_col])
-    spread = chunked.where(c <= chunk).unionByName(big)
-    lo = F.col("_chunk") * chunk + 1
-    hi = F.least(c, F.col("_chunk") * chunk + chunk)
-    return spread.withColumn("copy", F.explode(F.sequence(lo, hi))).drop("_chunk")
-
-
 def sample_point_lines(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Each valid point kept independently with probability ``fraction``; reproducible for a seed.
 

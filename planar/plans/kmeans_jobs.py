@@ -3,8 +3,8 @@
 Every job shares one loop (:func:`planar.operators.clustering.run_kmeans_many`):
 rounds run on distinct point locations weighted by their counts, cached for the
 duration of the run; each round returns at most K rows per seed set to the
-driver. Jobs over every seed file run one loop per set over the same cached
-locations, several at once.
+driver. Jobs over every seed file run a batch of sets in the same passes over the
+cached locations.
 
 Snapshots: the single-set jobs write each round's centres as text lines
 ``id,x,y`` (or ``id,x,y,Not Converged`` for the status job) into
@@ -16,13 +16,14 @@ folder also holds what the run started from; a run from other seeds or points is
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from planar.functions import formatting as fmt
-from planar.functions.geometry import squared_distance
 from planar.functions.parsing import clean_line
 from planar.operators import clustering as C
 from planar.operators.spatial import window_filter
@@ -30,7 +31,7 @@ from planar.session import fresh_folder, list_dir, write_small_text
 from planar.sources import text
 from planar.sources.points import point_lines, valid_point_rows
 from planar.sources.seeds import (
-    SeedSetRejected, default_set_id, load_centres, parse_seed_lines, seed_lines, seed_set_validation,
+    checked_centres, default_set_id, load_centres, parse_seed_lines, seed_lines, seed_set_validation,
 )
 from planar.sources.windows import default_window_id, window_bounds
 
@@ -39,9 +40,8 @@ log = logging.getLogger("planar.kmeans")
 DEFAULT_MAX_ITER = 20
 DEFAULT_FIXED_ROUNDS = 10
 DEFAULT_THRESHOLD = 5.0
-# Centres of seed sets loaded to the driver at a time, and k-means loops run at once.
+# Centres of the seed sets that share their passes.
 BATCH_CENTRES = 2048
-PARALLEL_RUNS = 8
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("iteration", T.IntegerType(), False),
@@ -69,7 +69,10 @@ def _locations(spark, tables_dir, window=None) -> DataFrame:
     return C.weighted_locations(clustering_points(spark, tables_dir, window).select("x", "y"))
 
 
-def _seeds(spark, tables_dir, set_id):
+def _seeds(spark, tables_dir, set_id, centres=None):
+    """Set id and centres of a seed set, or 0 and the ``centres`` given instead."""
+    if centres is not None:
+        return 0, checked_centres(centres)
     if set_id is None:
         set_id = default_set_id(spark, tables_dir)
     return int(set_id), load_centres(seed_lines(spark, tables_dir), set_id)
@@ -137,12 +140,12 @@ def _restore_rounds(spark: SparkSession, snapshot_dir: str, seeds: dict, thresho
 def run_single(
     spark: SparkSession, tables_dir: str, set_id=None, max_iter: int = DEFAULT_MAX_ITER,
     threshold: float | None = DEFAULT_THRESHOLD, stop_early: bool = True, window=None,
-    snapshot_dir: str | None = None, status_lines: bool = False, write_snapshots: bool = True,
+    snapshot_dir: str | None = None, status_lines: bool = False, write_snapshots: bool = True, centres=None,
 ):
-    """Run k-means from one seed set; returns (set_id, Run, snapshot_dir or None)."""
+    """Run k-means from one seed set, or from ``centres``; returns (set_id, Run, snapshot_dir or None)."""
     if max_iter < 0:
         raise ValueError("max_iter must be >= 0")
-    sid, centres = _seeds(spark, tables_dir, set_id)
+    sid, centres = _seeds(spark, tables_dir, set_id, centres)
     seeds = {c[0]: (c[1], c[2]) for c in centres}
     restored, on_round = {}, None
     if write_snapshots:
@@ -175,28 +178,37 @@ def _status_rows(run: C.Run):
 
 def kmeans_fixed_rounds(
     spark: SparkSession, tables_dir: str, set_id: int | None = None, max_iter: int = DEFAULT_FIXED_ROUNDS,
-    snapshot_dir: str | None = None,
+    snapshot_dir: str | None = None, centres=None,
 ) -> DataFrame:
-    """Exactly ``max_iter`` rounds from one seed set; every round's surviving centres."""
-    _, run, _ = run_single(spark, tables_dir, set_id, max_iter, None, False, snapshot_dir=snapshot_dir)
+    """Exactly ``max_iter`` rounds from one seed set; every round's surviving centres.
+
+    ``centres``, a list of (cluster_id, x, y), starts the run instead of a seed set; see
+    :func:`planar.sources.seeds.read_centre_files`.
+    """
+    _, run, _ = run_single(spark, tables_dir, set_id, max_iter, None, False, snapshot_dir=snapshot_dir, centres=centres)
     return _history(spark, run)
 
 
 def kmeans_until_converged(
     spark: SparkSession, tables_dir: str, set_id: int | None = None, max_iter: int = DEFAULT_MAX_ITER,
-    threshold: float = DEFAULT_THRESHOLD, snapshot_dir: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD, snapshot_dir: str | None = None, centres=None,
 ) -> DataFrame:
-    """Rounds until no centre moves more than ``threshold`` (that round included) or ``max_iter``."""
-    _, run, _ = run_single(spark, tables_dir, set_id, max_iter, threshold, True, snapshot_dir=snapshot_dir)
+    """Rounds until no centre moves more than ``threshold`` (that round included) or ``max_iter``.
+
+    ``centres``, a list of (cluster_id, x, y), starts the run instead of a seed set.
+    """
+    _, run, _ = run_single(spark, tables_dir, set_id, max_iter, threshold, True, snapshot_dir=snapshot_dir, centres=centres)
     return _history(spark, run)
 
 
 def kmeans_centers_status(
     spark: SparkSession, tables_dir: str, set_id: int | None = None, max_iter: int = DEFAULT_MAX_ITER,
-    threshold: float = DEFAULT_THRESHOLD, snapshot_dir: str | None = None, window=None,
+    threshold: float = DEFAULT_THRESHOLD, snapshot_dir: str | None = None, window=None, centres=None,
 ) -> DataFrame:
     """Final centres with 'Converged' or 'Not Converged'.
 
+    ``centres``, a list of (cluster_id, x, y), starts the run instead of a seed set.
+
     On convergence in round r the centres that entered round r are reported;
     otherwise the newest centres. Every round's snapshot says Not Converged; after
     convergence the reported centres are also written as ``id,x,y TAB Converged``
@@ -204,7 +216,7 @@ def kmeans_centers_status(
     """
     _, run, folder = run_single(
         spark, tables_dir, set_id, max_iter, threshold, True, window=window,
-        snapshot_dir=snapshot_dir, status_lines=True,
+        snapshot_dir=snapshot_dir, status_lines=True, centres=centres,
     )
     rows, converged = _status_rows(run)
     out = spark.createDataFrame(rows, STATUS_SCHEMA)
@@ -384,35 +396,32 @@ def _load_sets(spark, tables_dir, set_ids):
     return {sid: sorted(c) for sid, c in out.items()}
 
 
-def run_all_sets(spark: SparkSession, tables_dir: str, max_iter: int, threshold: float):
-    """Run every accepted seed set to convergence (or max_iter); set id -> (k, Run).
+def run_all_sets(spark: SparkSession, tables_dir: str, max_iter: int, threshold: float,
+                 with_costs: bool = False, only_k: Callable[[dict], int | None] | None = None):
+    """Run every accepted seed set to convergence (or max_iter); set id -> (k, Run, cost).
 
-    The weighted locations are cached once and shared. Each set runs its own
-    loop, and up to ``PARALLEL_RUNS`` loops submit their rounds concurrently, so
-    the per-round expression stays small (one set's centres) and compiles once
-    per cluster count, while the cluster's cores stay busy across sets. Seeds
-    are loaded in batches of at most ``BATCH_CENTRES`` centres.
+    Sets of up to ``BATCH_CENTRES`` centres together run in the same passes, so the
+    number of passes grows with rounds and batches, not with sets. ``cost`` is that of
+    labelling every point with the reported centres, or None without ``with_costs``.
+    ``only_k`` picks, from the accepted sets' sizes, the one size to run.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark import StorageLevel
-
     accepted, sizes = _accepted_seed_sets(spark, tables_dir)
+    if only_k is not None and accepted:
+        k = only_k(sizes)
+        accepted = [sid for sid in accepted if sizes[sid] == k]
     if not accepted:
         return {}
     locations = _locations(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     results = {}
     try:
-        with ThreadPoolExecutor(max_workers=PARALLEL_RUNS) as pool:
-            for batch in _batches(accepted, sizes):
-                seed_sets = _load_sets(spark, tables_dir, batch)
-                futures = {
-                    sid: pool.submit(C.run_kmeans_many, locations, {sid: seed_sets[sid]}, max_iter, threshold, True,
-                                     None, None, False)
-                    for sid in batch
-                }
-                for sid, fut in futures.items():
-                    results[sid] = (sizes[sid], fut.result()[sid])
+        for batch in _batches(accepted, sizes):
+            runs = C.run_kmeans_many(locations, _load_sets(spark, tables_dir, batch), max_iter, threshold, cache=False)
+            costs = {}
+            if with_costs:
+                reported = {sid: [(c, *xy) for c, xy in run.reported()[0].items()] for sid, run in runs.items()}
+                sums = C.location_sums(locations, {sid: centres for sid, centres in reported.items() if centres})
+                costs = {sid: float(sum(r["sse"] for r in sums.get(sid, []))) for sid in runs}
+            results |= {sid: (sizes[sid], run, costs.get(sid)) for sid, run in runs.items()}
     finally:
         locations.unpersist()
     return results
@@ -422,7 +431,7 @@ def vanished_clusters(spark: SparkSession, tables_dir: str, max_iter: int = DEFA
                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per accepted seed set: clusters that receive no point in some round, and the first such round."""
     rows = []
-    for sid, (_, run) in sorted(run_all_sets(spark, tables_dir, max_iter, threshold).items()):
+    for sid, (_, run, _) in sorted(run_all_sets(spark, tables_dir, max_iter, threshold).items()):
         for r in run.rounds:
             for cid in sorted(set(r.entering) - set(r.produced)):
                 rows.append((sid, int(cid), r.iteration))
@@ -433,7 +442,7 @@ def kmeans_all_seed_sets(spark: SparkSession, tables_dir: str, max_iter: int = D
                          threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Reported centres and status of every accepted seed set, with the rounds it ran."""
     rows = []
-    for sid, (_, run) in sorted(run_all_sets(spark, tables_dir, max_iter, threshold).items()):
+    for sid, (_, run, _) in sorted(run_all_sets(spark, tables_dir, max_iter, threshold).items()):
         status_rows, _ = _status_rows(run)
         rows.extend((sid, *row, len(run.rounds)) for row in status_rows)
     return spark.createDataFrame(
@@ -441,34 +450,11 @@ def kmeans_all_seed_sets(spark: SparkSession, tables_dir: str, max_iter: int = D
     )
 
 
-def _final_costs(spark, tables_dir, max_iter, threshold):
-    """set id -> (k, Run, sse of labelling every point with the reported centres)."""
-    results = run_all_sets(spark, tables_dir, max_iter, threshold)
-    if not results:
-        return {}
-    locations = _locations(spark, tables_dir)
-    reported = {sid: sorted((c, xy[0], xy[1]) for c, xy in run.reported()[0].items()) for sid, (_, run) in results.items()}
-    costs = {}
-    sids = sorted(reported)
-    for batch in _batches(sids, {s: len(reported[s]) for s in sids}):
-        parts = [
-            F.struct(F.lit(s).cast("bigint").alias("set_id"), C.nearest_centre(F.col("x"), F.col("y"), reported[s]).alias("near"))
-            for s in batch if reported[s]
-        ]
-        if not parts:
-            continue
-        tagged = locations.select("x", "y", "n", F.explode(F.array(*parts)).alias("_a"))
-        d2 = squared_distance(F.col("x"), F.col("y"), F.col("_a.near.cx"), F.col("_a.near.cy"))
-        for r in tagged.groupBy(F.col("_a.set_id").alias("set_id")).agg(F.sum(d2 * F.col("n")).alias("sse")).collect():
-            costs[int(r["set_id"])] = float(r["sse"])
-    return {sid: (k, run, costs.get(sid, 0.0)) for sid, (k, run) in results.items()}
-
-
 def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, max_iter: int = DEFAULT_MAX_ITER,
                      threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per accepted seed set: k, reported clusters, converged and the labelling cost (sse)."""
     rows = []
-    for sid, (k, run, sse) in sorted(_final_costs(spark, tables_dir, max_iter, threshold).items()):
+    for sid, (k, run, sse) in sorted(run_all_sets(spark, tables_dir, max_iter, threshold, with_costs=True).items()):
         centres, converged = run.reported()
         rows.append((sid, int(k), len(centres), bool(converged), sse))
     return spark.createDataFrame(rows, "set_id bigint, k int, clusters int, converged boolean, sse double")
@@ -480,10 +466,9 @@ def kmeans_best_seed_set(spark: SparkSession, tables_dir: str, k: int | None = N
 
     ``k`` defaults to the seed count of the lowest accepted set.
     """
-    costs = _final_costs(spark, tables_dir, max_iter, threshold)
-    if k is None and costs:
-        k = costs[min(costs)][0]
-    candidates = sorted((sse, sid) for sid, (kk, _, sse) in costs.items() if kk == k)
+    lowest = lambda sizes: sizes[min(sizes)] if k is None else k
+    costs = run_all_sets(spark, tables_dir, max_iter, threshold, with_costs=True, only_k=lowest)
+    candidates = sorted((sse, sid) for sid, (_, _, sse) in costs.items())
     rows = []
     if candidates:
         sse, sid = candidates[0]

@@ -75,43 +75,26 @@ def _line_states(lines: DataFrame, chunk_lines: int) -> DataFrame:
 
 def _frame(lines: DataFrame, chunk_lines: int = CHUNK_LINES):
     """(records, tails): framed records (path, end_offset, record) and unterminated tails."""
-    st = _line_states(lines, chunk_lines)
-    inside = F.coalesce(F.col("inside"), F.lit(False))
-    head_chars = F.when(inside & F.col("has_close"), F.instr("line", "}")).otherwise(F.lit(0))
-    st = st.withColumn("head_chars", head_chars).withColumn(
-        "rest", F.when(inside & ~F.col("has_close"), F.lit("")).otherwise(F.expr("substring(line, head_chars + 1)"))
-    ).withColumn("rest_off", F.octet_length(F.expr("substring(line, 1, head_chars)")).cast("bigint"))
-
-    # Pieces of the rest of each line (scanner outside a record), split at every '}'.
-    pieces = st.where(F.col("rest").contains("{")).select(
-        "path", "chunk", "line_no", "start", "rest_off", "next_close",
-        F.posexplode(F.split("rest", "}", -1)).alias("pos", "piece"),
-        F.size(F.split("rest", "}", -1)).alias("npieces"),
-    )
+    inside = F.coalesce("inside", F.lit(False))
+    lines_used = _line_states(lines, chunk_lines).where(inside | F.col("line").contains("{"))
+    # Each '}' ends a piece of its line. Only the first piece can belong to a record of an earlier line.
+    parts = F.split("line", "}", -1)
+    pieces = lines_used.select(
+        "path", "chunk", "line_no", "start", "next_close", inside.alias("inside"),
+        F.size(parts).alias("npieces"), F.posexplode(parts).alias("pos", "piece"))
     through = Window.partitionBy("path", "chunk", "line_no").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    pieces = pieces.withColumn("upto", F.sum(F.octet_length("piece") + 1).over(through)).where(F.col("piece").contains("{"))
-    from_open = F.expr("substring(piece, instr(piece, '{'))")
+    end = F.col("start") + F.sum(F.octet_length("piece") + 1).over(through)
+    continued = F.col("inside") & (F.col("pos") == 0)
     closed = F.col("pos") < F.col("npieces") - 1
-    single = pieces.where(closed).select(
-        "path", (F.col("start") + F.col("rest_off") + F.col("upto")).alias("end_offset"),
-        F.concat(from_open, F.lit("}")).alias("record"),
-    )
-    piece_start = F.col("upto") - F.octet_length("piece") - 1
-    tails = pieces.where(~closed).select(
-        "path", F.col("next_close").alias("key"), "line_no", from_open.alias("text"),
-        F.lit(None).cast("bigint").alias("end_offset"),
-        (F.col("start") + F.col("rest_off") + piece_start
-         + F.octet_length(F.expr("substring(piece, 1, instr(piece, '{') - 1)"))).alias("open_offset"),
-    )
-    heads = st.where(inside & F.col("has_close")).select(
-        "path", F.col("line_no").alias("key"), "line_no", F.expr("substring(line, 1, head_chars)").alias("text"),
-        (F.col("start") + F.col("rest_off")).alias("end_offset"), F.lit(None).cast("bigint").alias("open_offset"),
-    )
-    middles = st.where(inside & ~F.col("has_close")).select(
-        "path", F.col("next_close").alias("key"), "line_no", F.col("line").alias("text"),
-        F.lit(None).cast("bigint").alias("end_offset"), F.lit(None).cast("bigint").alias("open_offset"),
-    )
-    fragments = tails.unionByName(heads).unionByName(middles)
+    text = F.when(continued, F.col("piece")).otherwise(F.expr("substring(piece, instr(piece, '{'))"))
+    fragments = pieces.withColumn("end", end).where(continued | F.col("piece").contains("{")).select(
+        "path", "line_no", (closed & ~continued).alias("whole"),
+        F.when(closed, F.col("line_no")).otherwise(F.col("next_close")).alias("key"),
+        F.when(closed, F.concat(text, F.lit("}"))).otherwise(text).alias("text"),
+        F.when(closed, F.col("end")).alias("end_offset"),
+        F.when(~continued, F.col("end") - 1 - F.octet_length(text)).alias("open_offset"))
+    single = fragments.where("whole").select("path", "end_offset", F.col("text").alias("record"))
+    fragments = fragments.where("not whole")
     joined_text = F.concat_ws("\n", F.transform(
         F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda f: f["text"]
     ))

@@ -120,6 +120,21 @@ def load_centres(lines: DataFrame, set_id: int | None = None) -> list[tuple[int,
     return sorted((int(r[0]), float(r[1]), float(r[2])) for r in rows)
 
 
+def checked_centres(centres) -> list[tuple[int, float, float]]:
+    """``centres`` by id; none at all or a repeated id is refused, as in a seed file."""
+    found = sorted((int(cid), float(x), float(y)) for cid, x, y in centres)
+    if not found:
+        raise SeedSetRejected("no centres given")
+    if len({c[0] for c in found}) < len(found):
+        raise SeedSetRejected("the given centres repeat a cluster id")
+    return found
+
+
+def read_centre_files(spark: SparkSession, path: str) -> list[tuple[int, float, float]]:
+    """Centres from a text file or folder of ``id,x,y`` lines, such as a round's snapshot."""
+    return load_centres(spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line"))
+
+
 def centres_frame(spark: SparkSession, centres) -> DataFrame:
     """A small DataFrame (cluster_id INT, cx, cy) of driver-side centres."""
     return spark.createDataFrame([tuple(c) for c in centres], CENTRE_SCHEMA)

@@ -157,5 +157,61 @@ def test_every_seed_set_runs_like_a_single_run(spark):
     single = rows(K.kmeans_centers_status(spark, d, sid), ["cluster_id", "cx", "cy", "status"])
     batch = rows(allsets.where(f"set_id = {sid}"), ["cluster_id", "cx", "cy", "status"])
     assert close([(a, 0, b, c) for a, b, c, _ in single], [(a, 0, b, c) for a, b, c, _ in batch])
-    best = K.kmeans_best_seed_set(spark, d).collect()
-    assert len({r["set_id"] for r in best}) <= 1
+
+
+def test_jobs_over_all_seed_sets(spark, small):
+    # Accepted are set 1 (three seeds, one of them far from every point), set 2 and set 4 (one seed).
+    status = rows(K.kmeans_all_seed_sets(spark, small, 10), ["set_id", "cluster_id", "cx", "cy", "status", "rounds"])
+    assert status == [(1, 1, 0.0, 1.0, "Converged", 2), (1, 2, 100.0, 101.0, "Converged", 2),
+                      (2, 1, 3.0, 5.0, "Converged", 1), (2, 2, 100.0, 101.0, "Converged", 1),
+                      (4, 1, 50.0, 51.0, "Converged", 2)]
+    assert rows(K.vanished_clusters(spark, small, 10), ["set_id", "cluster_id", "iteration"]) == [(1, 3, 0)]
+    costs = rows(K.kmeans_cost_by_k(spark, small, 10), ["set_id", "k", "clusters", "converged", "sse"])
+    # Set 2 reports the centres that entered its only round: 9+25 and 9+9 on the left, 1+1 on the right.
+    # Set 4 ends in the middle, 50 from every point in x and 51 or 49 in y.
+    assert costs == [(1, 3, 2, True, 4.0), (2, 2, 2, True, 54.0), (4, 1, 1, True, 4 * 50**2 + 2 * 51**2 + 2 * 49**2)]
+    best = rows(K.kmeans_best_seed_set(spark, small, 2, 10), ["set_id", "cluster_id", "cx", "cy", "sse"])
+    assert best == [(2, 1, 3.0, 5.0, 54.0), (2, 2, 100.0, 101.0, 54.0)]
+
+
+def test_many_sets_in_one_pass_agree_with_one_set(spark):
+    rng = np.random.default_rng(5)
+    places = [(float(x), float(y), int(n)) for x, y, n in rng.integers(1, 60, (500, 3))]
+    locations = spark.createDataFrame(places, "x double, y double, n bigint")
+    sets = {sid: [(i, float(x), float(y)) for i, (x, y) in enumerate(rng.integers(0, 60, (k, 2)))] for sid, k in ((1, 4), (2, 70), (3, 1))}
+    together = C.location_sums(locations, sets)
+    for sid, centres in sets.items():
+        columns = ["cluster_id", "sx", "sy", "n", "sse"]
+        alone = sorted(tuple(r[c] for c in columns) for r in C.location_sums(locations, {sid: centres})[sid])
+        assert sorted(tuple(r[c] for c in columns) for r in together[sid]) == alone
+
+
+def test_distances_from_the_final_centres(spark, small):
+    radius = rows(K.cluster_radius(spark, small, 2, 10), ["cluster_id", "n", "max_distance"])
+    assert radius == [(1, 2, pytest.approx(34 ** 0.5)), (2, 2, 1.0)]
+    far = rows(K.far_points(spark, small, 2, 10, d=5.0), ["x", "y", "cluster_id"])
+    assert far == [(0.0, 0.0, 1)]
+
+
+def test_window_limits_the_clustered_points(spark, scratch_dir):
+    folder = T.write_tables(scratch_dir, point_lines=T.points(*PTS), seed_lines=seeds(1, "1,10,1", "2,100,90"),
+                            window_args=[{"window_id": 1, "x1": 0, "y1": 0, "x2": 100, "y2": 100}])
+    got = rows(K.kmeans_in_window(spark, folder, 1, 1, 1), ["cluster_id", "cx", "cy", "status"])
+    assert got == [(1, 0.0, 1.0, "Not Converged"), (2, 100.0, 100.0, "Not Converged")]
+
+
+def test_snapshot_lines_and_minibatch(spark, small):
+    lines = rows(K.centroid_snapshot_lines(spark, small, 2, 10), ["iteration", "line"])
+    assert lines == [(0, "1,0.0,1.0,Not Converged"), (0, "2,100.0,101.0,Not Converged")]
+    # Batches that hold every point move each centre to the mean of its points.
+    fitted = rows(K.kmeans_minibatch(spark, small, 1, batches=3, fraction=1.0), ["cluster_id", "cx", "cy", "n"])
+    assert fitted == [(1, 0.0, 1.0, 6), (2, pytest.approx(100.0), pytest.approx(101.0), 6), (3, 9000.0, 9000.0, 0)]
+
+
+def test_table_forms_of_means_shifts_and_convergence(spark):
+    assigned = spark.createDataFrame([(1, 0.0, 0.0), (1, 0.0, 2.0), (2, 5.0, 5.0)], "cluster_id int, x double, y double")
+    means = C.cluster_means(assigned)
+    assert rows(means, ["cluster_id", "n", "cx", "cy"]) == [(1, 2, 0.0, 1.0), (2, 1, 5.0, 5.0)]
+    shifts = C.centroid_shift(spark.createDataFrame([(1, 3.0, 5.0), (3, 0.0, 0.0)], "cluster_id int, cx double, cy double"), means)
+    assert rows(shifts, ["cluster_id", "shift"]) == [(1, 5.0)]
+    assert C.has_converged(shifts, 5.0).first()[0] and not C.has_converged(shifts, 4.9).first()[0]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from planar.operators.copies import expand_copies
 from planar.plans import approx_jobs as A
 from planar.plans import quality_jobs as J
 from planar.plans import quality_sql as Q
@@ -55,6 +56,6 @@ def test_sample_is_reproducible_and_sized(spark):
 
 def test_expand_copies_splits_large_groups(spark):
     groups = spark.createDataFrame([("a", 250), ("b", 1)], "k string, c bigint")
-    out = A.expand_copies(groups, "c", chunk=100)
+    out = expand_copies(groups, "c", chunk=100)
     got = sorted((r["k"], r["copy"]) for r in out.collect())
     assert got == sorted([("a", i) for i in range(1, 251)] + [("b", 1)])

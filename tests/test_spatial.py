@@ -117,6 +117,23 @@ def test_grid_join_equals_theta_join_for_any_cell(spark, cell):
     assert got == want
 
 
+def test_large_levels_join_like_small_ones(spark, monkeypatch):
+    """Without room to broadcast, and with a location that holds most points."""
+    monkeypatch.setattr(S, "EXPAND_CHUNK", 100)
+    rng = random.Random(8)
+    pts = [(rng.randint(0, 50), rng.randint(0, 50), "a") for _ in range(100)] + [(7, 7, "b")] * 250
+    rects = [(f"r{i}", x, y, x + w, y + w) for i in range(40) for x, y, w in [(rng.randint(-9, 50), rng.randint(-9, 50), rng.choice([0, 5, 300]))]]
+    pdf = spark.createDataFrame(pts, "x bigint, y bigint, src string")
+    rdf = spark.createDataFrame(rects + rects[:2], "rect_id string, x1 bigint, y1 bigint, x2 bigint, y2 bigint")
+    got = S.spatial_join(pdf, rdf, broadcast_bytes=0)
+    assert got.columns == pdf.columns + rdf.columns
+    want = S.spatial_join(pdf, rdf)
+    assert got.count() > 250 and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    held = sorted(map(tuple, S.boxes_with_points(rdf, pdf, broadcast_bytes=0).collect()))
+    assert held == sorted(set(map(tuple, want.select(*rdf.columns).collect())))
+    assert held == sorted(map(tuple, S.boxes_with_points(rdf, pdf).collect()))
+
+
 def test_spatial_join_plans_an_equi_join_without_python(spark):
     d = sf_dir("sf0.001")
     plan = J.join_pairs(spark, d)._jdf.queryExecution().executedPlan().toString()
