@@ -2,9 +2,9 @@
 
 The lexicon holds the words that set labelled toxic texts apart. Every word of a text
 runs through the automaton of the lexicon, which also accepts words one edit away. A hit
-counts by how telling its term is. The words around it decide whether it is used or
-mentioned: inside quotation marks, or beside a word that often stands by hits in harmless
-texts, it counts apart. A logistic model turns the counts into a score.
+counts by how telling its term is. The text around it decides whether it is used or
+mentioned: with quotation marks on both sides nearby, it counts apart. A logistic model
+turns the counts into a score.
 """
 
 from __future__ import annotations
