@@ -7,9 +7,10 @@ all values of some band are candidates.
 
 Documents with equal sets count as one from then on. Candidates are gathered into
 clusters over shared bands, and the sets of a cluster meet in one task, which compares
-them exactly and returns only which members hang together. A large cluster is cut into
-cells by set size and by hash, and every two cells that could hold a link meet. So no
-candidate is skipped, and no task or table holds all pairs of a group.
+them exactly and returns only which members hang together. A large cluster first meets
+in parts; most near copies are then known to hang together and need no further look.
+Only sets that share a band with another group go on, into cells by set size and by hash.
+So no candidate is skipped, and no task or table holds all pairs of a group.
 """
 
 from __future__ import annotations
@@ -103,30 +104,45 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
+def _parts(clusters: DataFrame) -> DataFrame:
+    """``node`` and ``meeting``: each cluster meets as a whole or, if it is large, in parts dealt by hash."""
+    totals = clusters.groupBy("label").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).alias("parts"))
+    return clusters.join(totals, "label").select("node", F.xxhash64("label", F.pmod(F.xxhash64("node"), "parts")).alias("meeting"))
+
+
 def _cells(spark: SparkSession, clusters: DataFrame, percent: int) -> DataFrame:
-    """Where each node's set must go: ``meeting`` names a task.
+    """``node`` and ``meeting``, so that every two sets of a cluster meet that could still be joined.
 
-    A small cluster meets as a whole. In a large one, sets more than one size class apart
-    are too different in size to be linked, so only cells of equal or neighbouring classes meet.
+    ``clusters`` has node, label, ``component`` (what is known to hang together) and n_shingles.
+    Sets more than one size class apart are too different in size to be linked. The largest
+    component of a cluster needs no comparison with itself: its sets only meet the others,
+    so a large group of near copies is read once for each cell of what lies around it.
     """
-    totals = clusters.groupBy("label").agg(F.sum("n_shingles").alias("total"))
-    sized = clusters.join(totals, "label")
-    small = sized.where(F.col("total") <= CELL_SHINGLES).select(
-        "node", F.xxhash64("label").alias("meeting"))
     step = -math.log(percent / 100) * 1.0001
-    large = written(spark, sized.where(F.col("total") > CELL_SHINGLES).withColumn("class", F.floor(F.log("n_shingles") / step)))
-    splits = large.groupBy("label", "class").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("parts"))
-    here = large.join(splits, ["label", "class"]).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    others = F.sequence(F.lit(0), F.col("parts") - 1)
-    within = here.select("node", "label", "class", "part", F.explode(others).alias("other")).select(
-        "node", F.xxhash64("label", "class", F.least("part", "other"), "class", F.greatest("part", "other")).alias("meeting"))
-    above = splits.select("label", (F.col("class") - 1).alias("class"), F.col("parts").alias("others"))
-    below = splits.select("label", (F.col("class") + 1).alias("class"), F.col("parts").alias("others"))
-    across = lambda neighbour: here.join(neighbour, ["label", "class"]).select(
-        "node", "label", "class", "part", F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other"))
-    up = across(above).select("node", F.xxhash64("label", "class", "part", F.col("class") + 1, "other").alias("meeting"))
-    down = across(below).select("node", F.xxhash64("label", F.col("class") - 1, "other", "class", "part").alias("meeting"))
-    return small.unionByName(within).unionByName(up).unionByName(down)
+    sums = clusters.groupBy("label", "component").agg(F.sum("n_shingles").alias("total"))
+    largest = sums.groupBy("label").agg(F.max_by("component", F.struct("total", "component")).alias("largest"))
+    placed = written(spark, clusters.join(largest, "label").select(
+        "node", "label", "n_shingles", F.floor(F.log("n_shingles") / step).alias("class"), (F.col("component") != F.col("largest")).alias("other")))
+    splits = placed.groupBy("label", "class", "other").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("parts"))
+    here = placed.join(splits, ["label", "class", "other"]).select(
+        "node", "label", "class", "other", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"))
+    one, two = (splits.select("label", *(F.col(c).alias(f"{c}_{side}") for c in ("class", "other", "parts"))) for side in (1, 2))
+    same_class = F.col("class_1") == F.col("class_2")
+    pairs = one.join(two, "label").where(
+        (F.col("other_1") | F.col("other_2"))
+        & ((same_class & (F.col("other_1") <= F.col("other_2"))) | (F.col("class_1") + 1 == F.col("class_2"))))
+    itself = same_class & (F.col("other_1") == F.col("other_2"))
+
+    def sent(pairs: DataFrame, own: int, to: int) -> DataFrame:
+        """Sets of side ``own`` of each pair, once for every part of side ``to``."""
+        pairs = pairs.withColumns({"class": F.col(f"class_{own}"), "other": F.col(f"other_{own}")})
+        return here.join(pairs, ["label", "class", "other"]).select(
+            "node", "label", "class_1", "other_1", "class_2", "other_2", F.col("part").alias(f"part_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"parts_{to}") - 1)).alias(f"part_{to}"))
+
+    every = sent(pairs, 1, 2).unionByName(sent(pairs.where(~itself), 2, 1))
+    ends = [F.when(itself, f("part_1", "part_2")).otherwise(F.col(c)) for f, c in ((F.least, "part_1"), (F.greatest, "part_2"))]
+    return every.select("node", F.xxhash64("label", "class_1", "other_1", "class_2", "other_2", *ends).alias("meeting"))
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -162,20 +178,8 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return labels
 
 
-def find_near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents that hang together over links of at least ``percent`` Jaccard similarity.
-
-    Returns doc_id, ``n_shingles``, ``component_id`` (the smallest doc_id of the group) and
-    ``kept`` (true for that document). Null texts and texts without words are linked with
-    nothing. Ids are expected to be unique; of rows that share one, the group is the same.
-    """
-    signed = written(spark, _signatures(docs, words))
-    same = ["set_a", "set_b", "n_shingles"]
-    sets = written(spark, signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
-    members = sets.select("node", F.explode("bands").alias("group_key"))
-    shared = members.groupBy("group_key").agg(F.count("*").alias("n")).where("n > 1").select("group_key")
-    clusters = written(spark, connect(spark, members.join(shared, "group_key")).join(sets.select("node", "n_shingles"), "node"))
-
+def _links(docs: DataFrame, meetings: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare all sets of each meeting; returns ``node`` and ``group_key``, equal for those that hang together."""
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             shingles, sizes = shingle_sets(piece.column("text"), words)
@@ -191,11 +195,54 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, p
         linked = np.bincount(found, minlength=len(found))[found] > 1
         return pa.table({"node": nodes[linked], "root": roots[linked], "meeting": np.full(linked.sum(), key[0].as_py())})
 
-    candidates = docs.select("doc_id", "text").join(clusters.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    candidates = docs.select("doc_id", "text").join(meetings.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     loaded = candidates.mapInArrow(load, "node long, shingles array<long>")
-    links = loaded.join(_cells(spark, clusters, percent), "node").groupBy("meeting").applyInArrow(
-        compare, "node long, root long, meeting long")
-    groups = connect(spark, links.select("node", F.xxhash64("meeting", "root").alias("group_key")))
+    found = loaded.join(meetings, "node").groupBy("meeting").applyInArrow(compare, "node long, root long, meeting long")
+    return found.select("node", F.xxhash64("meeting", "root").alias("group_key"))
+
+
+def _link_clusters(spark: SparkSession, docs: DataFrame, members: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """All links within ``clusters`` (node, label, n_shingles), as ``node`` and ``group_key``.
+
+    Small clusters are compared as a whole. The parts of a large one are joined through one
+    set of each group found in them. What then still shares a band (``members``) with
+    another group is compared with all that it could be linked to.
+    """
+    links = written(spark, _links(docs, _parts(clusters), words, percent))
+    sizes = clusters.groupBy("label").agg(F.sum("n_shingles").alias("total")).where(F.col("total") > CELL_SHINGLES)
+    large = written(spark, clusters.join(sizes.select("label"), "label"))
+    if large.isEmpty():
+        return links
+
+    def grouped() -> DataFrame:
+        known = connect(spark, links).select("node", F.col("label").alias("component"))
+        return written(spark, large.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")))
+
+    heads = grouped().where(F.col("node") == F.col("component"))
+    links = links.unionByName(written(spark, _links(docs, _parts(heads), words, percent)))
+    groups = grouped()
+    banded = members.join(groups.select("node", "component"), "node")
+    mixed = banded.groupBy("group_key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unsure = members.join(mixed.select("group_key"), "group_key").select("node").distinct()
+    cells = written(spark, _cells(spark, groups.join(unsure, "node"), percent))
+    return links.unionByName(written(spark, _links(docs, cells, words, percent)))
+
+
+def find_near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents that hang together over links of at least ``percent`` Jaccard similarity.
+
+    Returns doc_id, ``n_shingles``, ``component_id`` (the smallest doc_id of the group) and
+    ``kept`` (true for that document). Null texts and texts without words are linked with
+    nothing. Ids are expected to be unique; of rows that share one, the group is the same.
+    """
+    signed = written(spark, _signatures(docs, words))
+    same = ["set_a", "set_b", "n_shingles"]
+    sets = written(spark, signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+    members = sets.select("node", F.explode("bands").alias("group_key"))
+    shared = members.groupBy("group_key").agg(F.count("*").alias("n")).where("n > 1").select("group_key")
+    members = written(spark, members.join(shared, "group_key"))
+    clusters = written(spark, connect(spark, members).join(sets.select("node", "n_shingles"), "node"))
+    groups = connect(spark, _link_clusters(spark, docs, members, clusters, words, percent))
     classes = sets.join(groups, "node", "left").select(*same, F.coalesce("label", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.drop("bands").join(classes, same, "left").select(
