@@ -287,6 +287,16 @@ def cluster_radius(
     )
 
 
+def kmeans_labels_by_file(
+    spark: SparkSession, tables_dir: str, set_id: int | None = None, max_iter: int = DEFAULT_MAX_ITER,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Labelled points per point file and final cluster, to compare deliveries: src, cluster_id, n."""
+    centres = _final_centres(spark, tables_dir, set_id, max_iter, threshold)
+    labelled = C.assign_nearest(clustering_points(spark, tables_dir).select("src", "x", "y"), centres)
+    return labelled.groupBy("src", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def far_points(
     spark: SparkSession, tables_dir: str, set_id: int | None = None, max_iter: int = DEFAULT_MAX_ITER,
     threshold: float = DEFAULT_THRESHOLD, d: float = 1500.0,

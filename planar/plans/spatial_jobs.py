@@ -22,6 +22,9 @@ from planar.sources.windows import (
     BOUNDS, NO_WINDOW, OK, REJECTED, default_window_id, window_args, window_bounds, with_status,
 )
 
+#: First characters of a rectangle id that split the ranking of a large window.
+RANK_PREFIX = 4
+
 
 def _points(spark, tables_dir, columns=("x", "y")) -> DataFrame:
     return valid_points(spark, tables_dir, "integer", columns)
@@ -158,6 +161,27 @@ def window_counts_of(spark: SparkSession, tables_dir: str, locations: DataFrame)
     )
 
 
+def window_rectangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window, its rectangles ranked by the points inside both: window_id, rank, rect_id, n.
+
+    Ties go to the rect_id that comes first. A window may hold every rectangle, so ranks
+    are counted within blocks of equal ``n`` and equal first characters of the id, and
+    start where the blocks before end; no task has to sort a whole window.
+    """
+    locations = S.location_counts(_points(spark, tables_dir))
+    pairs = S.spatial_join(locations, _rects(spark, tables_dir)).select("x", "y", "n", "rect_id")
+    held = S.spatial_join(pairs, window_boxes(spark, tables_dir), id_col="window_id")
+    counts = held.groupBy("window_id", "rect_id").agg(F.sum("n").cast("bigint").alias("n")) \
+        .withColumn("head", F.substring("rect_id", 1, RANK_PREFIX))
+    block = ["window_id", "n", "head"]
+    before = Window.partitionBy("window_id").orderBy(F.col("n").desc(), "head").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.groupBy(*block).agg(F.count(F.lit(1)).alias("rects")) \
+        .select(*block, F.coalesce(F.sum("rects").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("rect_id"))
+    return counts.withColumn("place", within).join(starts, block).select(
+        "window_id", (F.col("start") + F.col("place")).cast("int").alias("rank"), "rect_id", "n")
+
+
 def points_per_rectangle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rect_id: join pairs ``n`` and distinct point locations."""
     locations = S.location_counts(_points(spark, tables_dir))

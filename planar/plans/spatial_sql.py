@@ -64,6 +64,16 @@ SELECT w.window_id, w.status,
        CASE WHEN w.status <> 'rejected' THEN coalesce(qin.rects, 0) END AS rects
 FROM win w LEFT JOIN pin USING (window_id) LEFT JOIN qin USING (window_id)"""
 
+RECTANGLES_RANKED_IN_WINDOWS = f"""{_BASE}, {_WINDOW_BOXES},
+held AS (
+  SELECT w.window_id, q.rect_id, count(*) AS n FROM pairs q JOIN win w
+    ON w.status = 'no_window' OR (w.status = 'ok' AND q.x BETWEEN w.x1 AND w.x2 AND q.y BETWEEN w.y1 AND w.y2)
+  GROUP BY ALL
+)
+SELECT window_id, CAST(row_number() OVER (PARTITION BY window_id ORDER BY n DESC, rect_id COLLATE "binary") AS INTEGER) AS rank,
+       rect_id, n
+FROM held"""
+
 POINTS_PER_RECTANGLE = f"""{_BASE}
 SELECT r.rect_id, count(*) AS n, count(DISTINCT (p.x, p.y)) AS locations
 FROM valid_points p JOIN rects r ON p.x BETWEEN r.x1 AND r.x2 AND p.y BETWEEN r.y1 AND r.y2

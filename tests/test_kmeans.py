@@ -193,6 +193,12 @@ def test_distances_from_the_final_centres(spark, small):
     assert far == [(0.0, 0.0, 1)]
 
 
+def test_labels_per_file(spark, scratch_dir):
+    folder = T.write_tables(scratch_dir, point_lines=T.points((1, 1), (1, 1), (90, 90), src="a") + T.points((2, 1), src="b"),
+                            seed_lines=seeds(1, "1,0,0", "2,100,100"))
+    assert rows(K.kmeans_labels_by_file(spark, folder), ["src", "cluster_id", "n"]) == [("a", 1, 2), ("a", 2, 1), ("b", 1, 1)]
+
+
 def test_window_limits_the_clustered_points(spark, scratch_dir):
     folder = T.write_tables(scratch_dir, point_lines=T.points(*PTS), seed_lines=seeds(1, "1,10,1", "2,100,90"),
                             window_args=[{"window_id": 1, "x1": 0, "y1": 0, "x2": 100, "y2": 100}])

@@ -46,6 +46,13 @@ def test_window_filters_points_only(spark, small):
     assert pairs(J.spatial_join_window(spark, small, 3)) == ALL_PAIRS
 
 
+def test_rectangles_are_ranked_within_windows(spark, scratch_dir):
+    folder = T.write_tables(scratch_dir, point_lines=T.points(*POINTS), rect_lines=T.rects(*RECTS, "r10,6,5,6,5", "r1,6,5,6,5", "q,2,2,2,2"),
+                            window_args=WINDOWS)
+    ranked = sorted(tuple(r) for r in J.window_rectangle_counts(spark, folder).select("window_id", "rank", "rect_id", "n").collect())
+    assert ranked == [(1, 1, "r1", 3), (1, 2, "r2", 3), (3, 1, "r1", 5), (3, 2, "r2", 4), (3, 3, "q", 1), (3, 4, "r10", 1)]
+
+
 def test_partial_window_is_rejected(spark, small):
     with pytest.raises(WindowRejected):
         J.spatial_join_window(spark, small, 4)
@@ -153,7 +160,8 @@ SQL_CASES = [
     (J.join_pairs, Q.JOIN_PAIRS), (J.spatial_join_window, Q.JOIN_PAIRS_IN_DEFAULT_WINDOW),
     (J.window_filter_points, Q.POINTS_IN_DEFAULT_WINDOW), (J.rectangle_columns, Q.RECTANGLE_COLUMNS),
     (J.join_pair_lines, Q.JOIN_PAIR_LINES), (J.spatial_join_all_windows, Q.PAIRS_IN_EVERY_WINDOW),
-    (J.window_counts, Q.WINDOW_COUNTS), (J.points_per_rectangle, Q.POINTS_PER_RECTANGLE),
+    (J.window_counts, Q.WINDOW_COUNTS),
+    (J.window_rectangle_counts, Q.RECTANGLES_RANKED_IN_WINDOWS), (J.points_per_rectangle, Q.POINTS_PER_RECTANGLE),
     (J.top_rectangles, Q.TOP_RECTANGLES), (J.empty_rectangles, Q.EMPTY_RECTANGLES),
     (J.coverage_depth, Q.COVERAGE_DEPTH), (J.grid_cell_counts, Q.GRID_CELL_COUNTS),
     (J.hot_locations, Q.HOT_LOCATIONS), (J.pairs_per_point_file, Q.PAIRS_PER_POINT_FILE),
