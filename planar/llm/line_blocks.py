@@ -3,8 +3,9 @@
 A page is stripped to lines: one for each block of its markup, with the text that a
 reader sees. Menus, forms, notices and the like leave lines without weight. The weights
 are summed over a sliding window of lines; the main text starts where the sum surges up
-from nothing and ends where it dives back. A page with several such stretches keeps the
-heaviest, unless its markup names the article: then all weight lies there.
+from nothing and ends where it dives back. A long menu or advert between two paragraphs
+parts the text into several such stretches, and all of them are kept. If the markup of a
+page names the article, all weight lies there.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from planar.llm.textbatch import pieces
 
-#: Lines in a window; stretches of text that are closer stay together.
+#: Lines in a window; stretches of text that are closer count as one.
 WINDOW = 4
 #: Part of a line's text inside links from which on it is a menu and has no weight.
 MAX_LINK_SHARE = 0.6
@@ -100,8 +101,7 @@ def main_text(page: str | None) -> str:
     ahead = total[np.minimum(np.arange(len(weights)) + WINDOW, len(weights))] - total[:-1]
     full = np.concatenate([[False], ahead > 0, [False]])
     surges, dives = np.flatnonzero(full[1:] & ~full[:-1]), np.flatnonzero(full[:-1] & ~full[1:])
-    best = int(np.argmax(total[dives] - total[surges]))
-    return "\n\n".join(text for text, weight, _ in lines[surges[best]:dives[best]] if weight)
+    return "\n\n".join(text for surge, dive in zip(surges, dives) for text, weight, _ in lines[surge:dive] if weight)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

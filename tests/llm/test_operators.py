@@ -102,3 +102,9 @@ def test_main_text_of_pages():
     assert line_blocks.main_text(page) == "Title & more\n\nFirst bold text\n\nLast."
     assert line_blocks.main_text(f"{menu}<div>Some text here</div><div class='ad'>Buy</div><p>and on</p><div id=comments><p>Nice!</p></div>") == "Some text here\n\nand on"
     assert line_blocks.main_text(None) == line_blocks.main_text("<script>x</p></script>") == ""
+
+
+def test_text_on_both_sides_of_a_long_menu_is_kept():
+    links = "".join(f"<div><a href=/{i}>Related story {i}</a></div>" for i in range(9))
+    page = f"<div>First paragraph.</div>{links}<div>The second and longer paragraph.</div><ul class=menu>{'<li>Item' * 6}</ul><div>Last one.</div>"
+    assert line_blocks.main_text(page) == "First paragraph.\n\nThe second and longer paragraph.\n\nLast one."
