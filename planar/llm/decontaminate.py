@@ -14,14 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planar.llm.fm_index import FMIndex
+from planar.llm.storage import written
 from planar.llm.textbatch import SpanHasher, Texts, byte_set, pieces
 
 #: Words are runs of a-z, 0-9 and anything beyond ASCII.
@@ -30,7 +33,7 @@ WINDOW = 10
 #: Evaluation items whose phrases are searched together; more are searched block by block.
 BLOCK_ITEMS = 20_000
 
-SPANS = "doc_id long, n_words long, starts array<int>, ends array<int>, item_ids array<string>"
+SPANS = "row long, doc_id long, n_words long, starts array<int>, ends array<int>, item_ids array<string>"
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -122,8 +125,31 @@ def _spans_of(phrases: Phrases, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         for r, p in pairs.itertuples(index=False):
             items[r].update(phrases.items[phrases.first_item[p]:phrases.first_item[p + 1]])
         yield pa.RecordBatch.from_arrays(
-            [piece.column("doc_id"), pa.array(counts.astype(np.int64)), *lists, pa.array([sorted(i) for i in items], pa.list_(pa.string()))],
-            names=["doc_id", "n_words", "starts", "ends", "item_ids"])
+            [piece.column("row"), piece.column("doc_id"), pa.array(counts.astype(np.int64)), *lists,
+             pa.array([sorted(i) for i in items], pa.list_(pa.string()))],
+            names=["row", "doc_id", "n_words", "starts", "ends", "item_ids"])
+
+
+def _byte_spans(phrases: Phrases, column: pa.Array) -> pd.DataFrame:
+    """Row, start and end byte of every occurrence of a phrase, counted from the start of its text."""
+    texts = Texts(column)
+    hashes, row, starts, ends = _words(texts)
+    word, phrase = _occurrences(phrases.encode(hashes), row, phrases)
+    base = texts.starts[row[word]]
+    return pd.DataFrame({"row": row[word], "start": starts[word] - base, "end": ends[word + phrases.lengths[phrase] - 1] - base})
+
+
+def _without_spans(column: pa.Array, spans: pd.DataFrame) -> pa.Array:
+    """The texts without the bytes inside any of ``spans``, which may overlap."""
+    texts = column.to_pylist()
+    for r, own in spans.sort_values(["row", "start"]).groupby("row"):
+        content, kept, at = texts[r].encode(), [], 0
+        for start, end in zip(own["start"], own["end"]):
+            if end > at:
+                kept.append(content[at:max(at, start)])
+                at = end
+        texts[r] = b"".join([*kept, content[at:]]).decode()
+    return pa.array(texts, column.type)
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[Phrases]:
@@ -156,20 +182,17 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
     Returns doc_id, n_words, ``starts`` and ``ends`` (words, end exclusive, ascending and
     apart) and ``item_ids`` (sorted as strings). Null or empty texts have no words; items
     without words have no phrase; a null item id counts as an empty string. Documents and
-    items may repeat. One row is returned for each row of ``docs``, so with more than
-    ``BLOCK_ITEMS`` items its ids must be unique: results of the blocks are merged by id.
+    items may repeat; one row is returned for each row of ``docs``.
     """
-    found = []
-    for phrases in _item_blocks(benchmark):
-        shared = spark.sparkContext.broadcast(phrases)
-        found.append(docs.select("doc_id", "text").mapInArrow(lambda batches, shared=shared: _spans_of(shared.value, batches), SPANS))
+    blocks = [spark.sparkContext.broadcast(phrases) for phrases in _item_blocks(benchmark)]
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if len(blocks) > 1:
+        texts = written(spark, texts)  # every block must see the same row numbers
+    found = [texts.mapInArrow(lambda batches, shared=shared: _spans_of(shared.value, batches), SPANS) for shared in blocks]
     if len(found) == 1:
-        return found[0]
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    merged = every.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("starts")).alias("starts"),
+        return found[0].drop("row")
+    merged = reduce(DataFrame.unionByName, found).groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("starts")).alias("starts"),
         F.flatten(F.collect_list("ends")).alias("ends"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
     spans = merged.withColumn("spans", _merge(F.col("starts"), F.col("ends")))
     return spans.select("doc_id", "n_words", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"), "item_ids")
@@ -179,29 +202,40 @@ def remove_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame)
     """``docs`` with the found passages cut out of their texts; other rows and columns stay as they are.
 
     A removed span reaches from the first byte of its first word to the last byte of its
-    last word. Works on one block of items after another, each on what the last one left.
+    last word. All blocks of items are searched in the original texts, and each text is
+    cut once: a cut made earlier could break a passage or join words to a false one.
     """
     names = docs.columns
-    for phrases in _item_blocks(benchmark):
-        shared = spark.sparkContext.broadcast(phrases)
+    blocks = [spark.sparkContext.broadcast(phrases) for phrases in _item_blocks(benchmark)]
+
+    def replaced(piece: pa.RecordBatch, spans: pd.DataFrame) -> pa.RecordBatch:
+        at = piece.schema.get_field_index("text")
+        return piece.set_column(at, piece.schema.field(at), _without_spans(piece.column("text"), spans))
 
-        def cut(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            phrases = shared.value
+    if len(blocks) == 1:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches, "text"):
-                hashes, row, starts, ends = _words(Texts(piece.column("text")))
-                word, phrase = _occurrences(phrases.encode(hashes), row, phrases)
-                texts = piece.column("text").to_pylist()
-                base = Texts(piece.column("text")).starts
-                spans = pd.DataFrame({"row": row[word], "start": starts[word], "end": ends[word + phrases.lengths[phrase] - 1]})
-                for r, own in spans.sort_values(["row", "start"]).groupby("row"):
-                    content, kept, at = texts[r].encode(), [], 0
-                    for start, end in zip(own["start"] - base[r], own["end"] - base[r]):
-                        if end > at:
-                            kept.append(content[at:max(at, start)])
-                            at = end
-                    texts[r] = b"".join([*kept, content[at:]]).decode()
-                changed = pa.array(texts, piece.column("text").type)
-                yield piece.set_column(piece.schema.get_field_index("text"), "text", changed)
-
-        docs = docs.mapInArrow(cut, docs.schema)
-    return docs.select(names)
+                yield replaced(piece, _byte_spans(blocks[0].value, piece.column("text")))
+
+        return docs.mapInArrow(cut, docs.schema)
+
+    def locate(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            spans = _byte_spans(shared.value, piece.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("row").take(pa.array(spans["row"])), pa.array(spans["start"]), pa.array(spans["end"])], names=["row", "start", "end"])
+
+    def cut_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            found = piece.column(spans_name).to_pylist()
+            spans = pd.DataFrame([(r, s["start"], s["end"]) for r, own in enumerate(found) for s in own or ()], columns=["row", "start", "end"])
+            yield replaced(piece.select(names), spans)
+
+    # Longer than any column of the documents, so these names clash with none.
+    row_name, spans_name = (max(names, key=len) + end for end in ("_row", "_spans"))
+    numbered = written(spark, docs.withColumn(row_name, F.monotonically_increasing_id()))
+    texts = numbered.select(F.col(row_name).alias("row"), "text")
+    found = reduce(DataFrame.unionByName, (
+        texts.mapInArrow(partial(locate, shared=shared), "row long, start long, end long") for shared in blocks))
+    spans = written(spark, found.groupBy(F.col("row").alias(row_name)).agg(F.collect_set(F.struct("start", "end")).alias(spans_name)))
+    return numbered.join(spans, row_name, "left").mapInArrow(cut_found, docs.schema)

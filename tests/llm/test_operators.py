@@ -44,6 +44,22 @@ def test_passages_are_cut_and_the_rest_stays(spark):
     assert (found["starts"], found["ends"], found["item_ids"]) == ([1], [12], ["7"])
 
 
+def test_passages_of_many_items_do_not_depend_on_blocks(spark, monkeypatch):
+    words = [f"w{i}" for i in range(30)]
+    span = lambda a, b: " ".join(words[a:b])
+    # The first two items overlap in a text; the third would match only across the gap that a cut leaves.
+    benchmark = spark.createDataFrame([(1, span(0, 12)), (2, span(6, 20)), (3, f"x1 x2 x3 x4 x5 {span(20, 25)}")], "item_id long, text string").coalesce(1)
+    rows = [(5, f"A {span(0, 20)} z"), (5, f"x1 x2 x3 x4 x5 {span(0, 12)} {span(20, 25)}"), (5, "Nothing here"), (6, None)]
+    docs = spark.createDataFrame(rows, PLAIN)
+    for size in (decontaminate.BLOCK_ITEMS, 1):
+        monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", size)
+        left = decontaminate.remove_passages(spark, docs, benchmark).collect()
+        assert sorted(map(tuple, left), key=str) == [(5, "A  z"), (5, "Nothing here"), (5, f"x1 x2 x3 x4 x5  {span(20, 25)}"), (6, None)]
+        found = decontaminate.find_passages(spark, docs, benchmark).collect()
+        assert sorted(map(tuple, found), key=str) == [
+            (5, 2, [], [], []), (5, 22, [1], [21], ["1", "2"]), (5, 22, [5], [17], ["1"]), (6, 0, [], [], [])]
+
+
 def test_lexicon_accepts_one_mistake():
     def close(a, b):
         return a == b or len(b) >= 5 and any(
