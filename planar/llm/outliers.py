@@ -5,7 +5,8 @@ repeated lines, passages and neighbouring words. Their logarithms form a short v
 group of documents of one language and source gets a robust centre and scatter of
 those vectors: the minimum covariance determinant, the mean and covariance of the
 share of rows that lie closest together. A document whose Mahalanobis distance from
-its group's centre is beyond a chi-squared quantile is rejected.
+its group's centre is beyond a chi-squared quantile is rejected. Small groups say too
+little about what is normal; their documents are held against the estimate of all documents.
 
 The estimate is refined by concentration steps. Each step is one grouped aggregation
 over all rows: rows fall into narrow bins of their distance to the current centre, and
@@ -40,6 +41,8 @@ WIDENING = 1.36
 CONCENTRATION_STEPS = 4
 #: Groups of fewer rows use the estimate of all documents together.
 MIN_GROUP = 200
+#: The group of all documents; the names of others are JSON objects.
+EVERYTHING = "all"
 #: Least standard deviation of each feature, since most texts have no symbol or repeat at all.
 SPREAD_FLOOR = (0.5, 0.1, 0.5, 0.5, 0.7, 0.7)
 #: Squared distance that one in 100,000 rows of six normal features exceeds.
@@ -129,40 +132,39 @@ def _estimate(frames: Iterator[pd.DataFrame], scale: float) -> Iterator[pd.DataF
             for i, j in _PAIRS:
                 scatter[i, j] = scatter[j, i] = r[f"s{i}{j}"] / r["n"] - centre[i] * centre[j]
             inverse = np.linalg.inv(scatter * scale + floor)
-            rows.append((r["lang"], r["source"], centre.tolist(), inverse.ravel().tolist()))
-        yield pd.DataFrame(rows, columns=["g_lang", "g_source", "centre", "inverse"])
+            rows.append((r["group"], centre.tolist(), inverse.ravel().tolist()))
+        yield pd.DataFrame(rows, columns=["group", "centre", "inverse"])
 
 
 def _with_distance(points: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance of every row to its group's centre."""
-    joined = points.join(
-        estimates, F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source")), "left")
+    joined = points.join(estimates, "group", "left")
     away = [F.col(f"x{i}") - F.col("centre")[i] for i in _DIMS]
     size = len(_DIMS)
     terms = [away[i] * away[j] * F.col("inverse")[i * size + j] * (1 if i == j else 2) for i, j in _PAIRS]
-    return joined.withColumn("distance", sum(terms[1:], terms[0])).drop("centre", "inverse", "g_lang", "g_source")
+    return joined.withColumn("distance", sum(terms[1:], terms[0])).drop("centre", "inverse")
 
 
 def group_estimates(spark: SparkSession, points: DataFrame, steps: int = CONCENTRATION_STEPS) -> DataFrame:
-    """Robust centre and inverse scatter per group of ``points`` (lang, source, x0...).
+    """Robust centre and inverse scatter per ``group`` of ``points`` (group, x0...).
 
     Starts from all rows of a group and takes ``steps`` concentration steps. The scatter
     of the nearest rows is too small for the whole group, so it is widened by the factor
     that makes it right for normal data.
     """
-    shape = "g_lang string, g_source string, centre array<double>, inverse array<double>"
-    estimates = written(spark, points.groupBy("lang", "source").agg(*_sums()).mapInPandas(partial(_estimate, scale=1.0), shape))
+    shape = "group string, centre array<double>, inverse array<double>"
+    estimates = written(spark, points.groupBy("group").agg(*_sums()).mapInPandas(partial(_estimate, scale=1.0), shape))
     names = ["n", *(f"s{i}" for i in _DIMS), *(f"s{i}{j}" for i, j in _PAIRS)]
-    nearest = Window.partitionBy("lang", "source").orderBy("bin")
+    nearest = Window.partitionBy("group").orderBy("bin")
     for step in range(steps):
         binned = _with_distance(points, estimates).withColumn(
             "bin", F.floor(F.log1p(F.greatest("distance", F.lit(0.0))) * BINS_PER_UNIT))
         core = (
-            binned.groupBy("lang", "source", "bin").agg(*_sums())
+            binned.groupBy("group", "bin").agg(*_sums())
             .withColumn("before", F.coalesce(F.sum("n").over(nearest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .withColumn("rows", F.sum("n").over(Window.partitionBy("lang", "source")))
+            .withColumn("rows", F.sum("n").over(Window.partitionBy("group")))
             .where(F.col("before") < CORE_SHARE * F.col("rows"))
-            .groupBy("lang", "source").agg(*(F.sum(c).alias(c) for c in names)))
+            .groupBy("group").agg(*(F.sum(c).alias(c) for c in names)))
         estimates = written(spark, core.mapInPandas(partial(_estimate, scale=WIDENING), shape))
     return estimates
 
@@ -172,20 +174,19 @@ def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Returns doc_id, the statistics, ``base_failed``, ``kept`` and ``distance``. Rows that
     fail the plain rules shape no estimate and have no distance. Null languages or sources
-    form groups of their own; groups under ``MIN_GROUP`` rows are judged together.
+    form groups of their own; groups under ``MIN_GROUP`` rows are judged by all documents.
     Repeated rows each get their verdict, and an empty table gives an empty result.
     """
     stats = written(spark, text_statistics(docs)).withColumn("base_failed", base_failed())
-    sound = stats.where("not base_failed").select("doc_id", "lang", "source", *(f.alias(f"x{i}") for i, f in enumerate(_features())))
-    sizes = sound.groupBy("lang", "source").agg(F.count("*").alias("size"))
-    small = sizes.where(F.col("size") < MIN_GROUP).select(F.col("lang").alias("s_lang"), F.col("source").alias("s_source"), F.lit(True).alias("small"))
-    grouped = lambda df: df.join(
-        small, F.col("lang").eqNullSafe(F.col("s_lang")) & F.col("source").eqNullSafe(F.col("s_source")), "left").withColumns({
-            "lang": F.when(F.col("small"), None).otherwise(F.col("lang")),
-            "source": F.when(F.col("small"), None).otherwise(F.col("source")),
-        }).drop("s_lang", "s_source", "small")
-    points = grouped(stats).withColumns({f"x{i}": f for i, f in enumerate(_features())})
-    estimates = group_estimates(spark, points.where("not base_failed"))
+    large = stats.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_GROUP).select(
+        F.col("lang").alias("l_lang"), F.col("source").alias("l_source"), F.to_json(F.struct("lang", "source")).alias("own"))
+    points = stats.join(
+        large, F.col("lang").eqNullSafe(F.col("l_lang")) & F.col("source").eqNullSafe(F.col("l_source")), "left").select(
+        "doc_id", *STATISTICS, "base_failed", F.coalesce("own", F.lit(EVERYTHING)).alias("group"), *(f.alias(f"x{i}") for i, f in enumerate(_features())))
+    # Every sound row shapes the estimate of all documents, and that of its own group if it is large.
+    shaping = points.where("not base_failed").select(
+        F.explode(F.array_distinct(F.array("group", F.lit(EVERYTHING)))).alias("group"), *(f"x{i}" for i in _DIMS))
+    estimates = group_estimates(spark, shaping)
     return _with_distance(points, estimates).select(
         "doc_id", *STATISTICS, "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"),

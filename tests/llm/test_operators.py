@@ -7,7 +7,7 @@ import re
 import numpy as np
 import tiktoken
 
-from planar.llm import bpe, decontaminate, line_blocks, minmax_dedup, secrets, suffix_dedup
+from planar.llm import bpe, decontaminate, line_blocks, minmax_dedup, outliers, secrets, suffix_dedup
 from planar.llm.fm_index import FMIndex
 from planar.llm.fuzzy_lexicon import FuzzyLexicon
 
@@ -124,3 +124,15 @@ def test_text_on_both_sides_of_a_long_menu_is_kept():
     links = "".join(f"<div><a href=/{i}>Related story {i}</a></div>" for i in range(9))
     page = f"<div>First paragraph.</div>{links}<div>The second and longer paragraph.</div><ul class=menu>{'<li>Item' * 6}</ul><div>Last one.</div>"
     assert line_blocks.main_text(page) == "First paragraph.\n\nThe second and longer paragraph.\n\nLast one."
+
+
+def test_small_groups_are_held_against_all_documents(spark):
+    # Invented texts: plain ones from a large source, and texts of symbols, alone or among their like.
+    rng = random.Random(5)
+    plain = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(rng.randint(80, 160)))
+    junk = lambda: " ".join(f"{rng.choice('#$%&')}{rng.choice('*|<>')}{rng.randint(0, 999)}##$$%%" for _ in range(100))
+    large = [(i, plain(), "en", "large") for i in range(300)]
+    kept = lambda rows: {r["doc_id"] for r in outliers.judge(
+        spark, spark.createDataFrame(large + rows, f"{PLAIN}, lang string, source string")).where("kept and doc_id >= 1000").collect()}
+    assert kept([(1000, junk(), "en", "single")]) == set()
+    assert kept([(1000 + i, junk(), "en", "few") for i in range(20)] + [(1100, plain(), "fr", "plain"), (1101, plain(), None, None)]) == {1100, 1101}
