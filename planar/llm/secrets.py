@@ -31,7 +31,7 @@ WEAK = {
 }
 #: What each kind contributes to a credential. Long hexadecimal keys may be mere digests and vouch for nothing.
 ROLES = {"assign": "secret", "access": "identifier", "candidate": "secret", "identifier": "identifier", "endpoint": "endpoint"}
-#: Code points between the starts of parts that belong together, at most.
+#: Code points from the end of one part to the start of the next, at most, if they belong together.
 SCOPE = 300
 MASK = "[secret]"
 
@@ -67,13 +67,17 @@ def _linked(located: DataFrame) -> DataFrame:
     role = F.element_at(F.create_map(*(F.lit(x) for kind, r in ROLES.items() for x in (_ORDER.index(kind), r))), F.col("part.kind"))
     parts = located.where(F.size("weak") > 0).select("doc_id", "digest", F.explode(F.concat("strong", "weak")).alias("part")).select(
         "doc_id", "digest", "part", role.alias("role")).where("role is not null")
-    cell = lambda name: F.floor(F.col(name)["start"] / SCOPE)
-    asking = parts.where(F.col("part.kind") >= len(STRONG)).distinct().withColumn("cell", cell("part"))
+    # Parts are near if their spans meet once each is made longer by the scope. Such spans share the
+    # place where the later one starts, so a pair is taken in the cell of that place only.
+    cells = F.explode(F.sequence(F.floor(F.col("part.start") / SCOPE), F.floor(F.col("part.end") / SCOPE) + 1))
+    asking = parts.where(F.col("part.kind") >= len(STRONG)).distinct().withColumn("cell", cells)
     near = parts.distinct().select(
         F.col("doc_id").alias("n_id"), F.col("digest").alias("n_digest"), F.col("part").alias("near"), F.col("role").alias("near_role"),
-        F.explode(F.sequence(cell("part") - 1, cell("part") + 1)).alias("n_cell"))
+        cells.alias("n_cell"))
+    later = F.greatest("part.start", "near.start")
     pairs = asking.join(near, F.col("doc_id").eqNullSafe(F.col("n_id")) & (F.col("digest") == F.col("n_digest")) & (
-        F.col("cell") == F.col("n_cell")) & (F.abs(F.col("part.start") - F.col("near.start")) <= SCOPE) & (F.col("role") != F.col("near_role")))
+        F.col("cell") == F.col("n_cell")) & (F.col("cell") == F.floor(later / SCOPE)) & (
+        later - F.least("part.end", "near.end") <= SCOPE) & (F.col("role") != F.col("near_role")))
     beside = lambda name: F.max(F.col("near_role") == name)
     return pairs.groupBy("doc_id", "digest", "part", "role").agg(beside("secret").alias("secret"), beside("identifier").alias("identifier")).where(
         F.when(F.col("role") == "secret", F.col("identifier")).when(F.col("role") == "identifier", F.col("secret"))

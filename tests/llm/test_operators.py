@@ -112,6 +112,17 @@ def test_weak_parts_need_a_complement(spark):
     assert re.search("alone", secrets.mask_secrets(spark, docs).where("doc_id = 2").first()["text"])
 
 
+def test_scope_counts_from_the_end_of_a_long_part(spark):
+    # The signature and the ids are made up for the test.
+    signature = ("Ab3" * 114)[:342]
+    docs = spark.createDataFrame([
+        (1, f"{signature} user_id = alice7"), (2, f"user_id = alice7 {'.' * 298} {signature}"), (3, f"user_id = alice7 {'.' * 299} {signature}"),
+        (4, f"{signature * 9} {'.' * 298} user_id = alice7")], PLAIN)
+    found = secrets.find_secrets(spark, docs).select("doc_id", secrets.spans_text("linked"))
+    assert dict(map(tuple, found.collect())) == {
+        1: "candidate:0:342,identifier:343:359", 2: "identifier:0:16,candidate:316:658", 3: "", 4: "candidate:0:3078,identifier:3378:3394"}
+
+
 def test_main_text_of_pages():
     menu = "<nav><a href=/>Home</a><a href=/b>News</a></nav>"
     page = f"<body>{menu}<article><h1>Title &amp; more</h1><p>First <b>bold</b>\n text<p>Last.</article><footer>About</footer>"
