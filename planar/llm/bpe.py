@@ -20,7 +20,6 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import xxhash
@@ -152,7 +151,8 @@ class Codec:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and the number of ids of each text."""
         split = [CHUNKS.findall(t) if t else [] for t in texts]
-        codes, chunks = pd.factorize(np.array([c for s in split for c in s], dtype=object))
+        chunks: dict[str, int] = {}
+        codes = np.array([chunks.setdefault(c, len(chunks)) for s in split for c in s], dtype=np.int64)
         parts = [self.pattern.findall(c) for c in chunks]
         tokens = [t.encode() for p in parts for t in p]
         encoded = [[i] if i >= 0 else self._encode_token(t) for i, t in zip(self.table.find(tokens), tokens)]

@@ -109,9 +109,10 @@ def base_failed() -> F.Column:
 
 
 def _features() -> list[F.Column]:
-    """Logarithms of length, word length and the shares of symbols and repeats; null without words."""
-    per_word = lambda name: F.log1p(100 * F.col(name) / F.col("n_words"))
-    return [F.log("n_words"), F.log(F.col("word_chars") / F.col("n_words")),
+    """Logarithms of length, word length and the shares of symbols and repeats; the first two are null without words."""
+    words = F.greatest("n_words", F.lit(1))
+    per_word = lambda name: F.log1p(100 * F.col(name) / words)
+    return [F.log("n_words"), F.log(F.col("word_chars") / words),
             per_word("n_symbols"), per_word("n_dup_lines"), per_word("n_repeat_words"),
             per_word("n_doubled_words")]
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from planar.llm import bpe, decontaminate, language_id, line_blocks, minmax_dedup, outliers, secrets, site_quality, suffix_dedup, toxicity
+from planar.llm import bpe, decontaminate, language_id, line_blocks, minmax_dedup, outliers, periodic_runs, secrets, site_quality, suffix_dedup, toxicity
 
 SHAPE = "doc_id long, text string, lang string, source string, label string, node long, n_words long, p double"
 WORDS = " ".join(f"word{i}" for i in range(60))
@@ -29,6 +29,7 @@ OPERATORS = {
     "toxicity": lambda spark, docs: toxicity.score(docs, toxicity.train(spark, docs, docs.select("doc_id", F.lit(0).alias("toxic")).distinct())),
     "passages": lambda spark, docs: decontaminate.find_passages(spark, docs, docs.select(F.col("doc_id").alias("item_id"), "text")),
     "tokens": bpe.encode_documents,
+    "runs": lambda spark, docs: periodic_runs.collapse_runs(docs),
 }
 
 
@@ -37,9 +38,9 @@ def test_one_row_comes_back_for_each_row(spark, name):
     docs = spark.createDataFrame([(*row, "x", 9, 9, 0.5) for row in ROWS], SHAPE)
     found = OPERATORS[name](spark, docs)
     key = "page_id" if name == "pages" else "doc_id"
-    assert sorted(r[0] for r in found.select(key).collect()) == [r[0] for r in ROWS]
+    assert sorted(r[key] for r in found.collect()) == [r[0] for r in ROWS]
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_empty_table_gives_an_empty_result(spark, name):
-    assert OPERATORS[name](spark, spark.createDataFrame([], SHAPE)).count() == 0
+    assert OPERATORS[name](spark, spark.createDataFrame([], SHAPE)).collect() == []

@@ -18,7 +18,8 @@ def test_tokens_are_those_of_the_common_library(spark):
     path = bpe.ranks_path()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    texts = ["I'd've  it's\n\n x", "naïve 日本語 \U0001f389 <|endoftext|>", "a" * 3000, "  lead", "trail  ", "unhappinessless 12345 ###"]
+    texts = ["I'd've  it's\n\n x", "naïve 日本語 \U0001f389 <|endoftext|>", "a" * 3000, "  lead", "trail  ", "unhappinessless 12345 ###",
+             "x\0", "x", "x\0secret", "\0"]
     docs = spark.createDataFrame(list(enumerate(texts)), PLAIN)
     encoded = bpe.encode_documents(spark, docs)
     assert {r["doc_id"]: r["token_ids"] for r in encoded.collect()} == {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
