@@ -145,7 +145,8 @@ def _level_of(base: int, top: int):
     return F.least(F.greatest(raw, F.lit(0)), F.lit(top)).cast("int")
 
 
-def _cover(rects: DataFrame, size: int) -> DataFrame:
+def cover_cells(rects: DataFrame, size: int) -> DataFrame:
+    """One row for each cell (_cx, _cy) of side ``size`` that a rectangle touches."""
     return rects.withColumn(
         "_cx", F.explode(F.sequence(floor_div(F.col("x1"), size), floor_div(F.col("x2"), size)))
     ).withColumn("_cy", F.explode(F.sequence(floor_div(F.col("y1"), size), floor_div(F.col("y2"), size))))
@@ -208,7 +209,7 @@ def _contains():
 
 
 def _level_covers(leveled: DataFrame, levels: list[int], sizes: list[int]) -> DataFrame:
-    covers = [_cover(leveled.where(F.col("_level") == lv), sizes[lv]) for lv in levels]
+    covers = [cover_cells(leveled.where(F.col("_level") == lv), sizes[lv]) for lv in levels]
     return reduce(DataFrame.unionByName, covers)
 
 
@@ -260,7 +261,7 @@ def spatial_join(
         parts.append(joined.select(*points.columns, *rect_columns))
     distinct = points.groupBy(*points.columns).agg(F.count(F.lit(1)).alias("_copies")) if large else None
     for level in large:
-        cover = _cover(leveled.where(F.col("_level") == level).drop("_level"), sizes[level])
+        cover = cover_cells(leveled.where(F.col("_level") == level).drop("_level"), sizes[level])
         for repeated, expand in ((F.col("_copies") <= EXPAND_CHUNK, expand_small), (F.col("_copies") > EXPAND_CHUNK, expand_large)):
             keyed = _keyed(distinct.where(repeated), sizes[level])
             joined = keyed.join(cover, on=["_cx", "_cy"], how="inner").where(_contains())

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -57,6 +57,17 @@ def fresh_folder(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_root(spark)}/{kind}-{uuid.uuid4().hex}"
 
 
+def stored(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back.
+
+    What follows starts from files that all executors share, knows their size, and
+    does not repeat the work behind them.
+    """
+    folder = fresh_folder(spark, kind)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
