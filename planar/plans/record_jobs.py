@@ -9,10 +9,16 @@ from planar.functions.formatting import field_count_line
 from planar.session import fresh_folder
 from planar.sources import records as R
 from planar.sources import text
+from planar.sources.json_objects import read_json_objects
+from planar.sources.record_files import read_record_files
 
 FIELD_INDEX = 8
 # HyperLogLog sketch size per export file (2^14 registers, about 0.8 % standard error).
 LG_CONFIG_K = 14
+#: Members of an exported airfield that its table keeps.
+AIRFIELD_COLUMNS = {
+    "id": "bigint", "ident": "string", "kind": "string", "name": "string", "lat": "double", "lon": "double", "elev_ft": "bigint",
+    "country": "string", "zone": "string", "city": "string", "runways": "bigint"}
 
 
 def _records(spark, tables_dir) -> DataFrame:
@@ -31,17 +37,17 @@ def counted_fields(spark: SparkSession, tables_dir: str, index: int = FIELD_INDE
     )
 
 
-def _count_fields(spark: SparkSession, tables_dir: str, index: int, quarantine: str) -> DataFrame:
+def _count_fields(spark: SparkSession, records: DataFrame, index: int, quarantine: str) -> DataFrame:
     """Records per raw field at ``index``; shorter records go to ``quarantine``.
 
     Records are framed once for both. The counts are stored, so nothing stays cached.
     """
-    recs = R.record_pieces(_records(spark, tables_dir), index).persist()
+    recs = R.record_pieces(records, index).persist()
     try:
         counts = recs.where(F.col("pieces") > index).groupBy("field").agg(F.count(F.lit(1)).alias("n"))
         folder = fresh_folder(spark, "field-counts")
         counts.write.parquet(folder)
-        short = recs.where(F.col("pieces") <= index).select("path", "end_offset", "record", F.col("pieces").cast("int"))
+        short = recs.where(F.col("pieces") <= index).select(*records.columns, F.col("pieces").cast("int"))
         short.write.mode(text.OVERWRITE).parquet(quarantine)
     finally:
         recs.unpersist()
@@ -56,7 +62,7 @@ def count_by_record_field(
     Records too short to have that field are written to ``quarantine`` (a new folder
     under the checkpoint root when not given).
     """
-    return _count_fields(spark, tables_dir, index, quarantine or fresh_folder(spark, "short-records"))
+    return _count_fields(spark, _records(spark, tables_dir), index, quarantine or fresh_folder(spark, "short-records"))
 
 
 def brace_field_count(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -66,8 +72,20 @@ def brace_field_count(spark: SparkSession, tables_dir: str, output: str | None =
     checkpoint root when not given); records with fewer than nine pieces are
     written to ``output.quarantine``.
     """
+    return _write_field_counts(spark, _records(spark, tables_dir), output)
+
+
+def brace_field_count_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """As :func:`brace_field_count`, straight from the raw export files under ``folder``.
+
+    Large files are read in several parts at once, also when all of a file is one line.
+    """
+    return _write_field_counts(spark, read_record_files(spark, folder), output)
+
+
+def _write_field_counts(spark: SparkSession, records: DataFrame, output: str | None) -> DataFrame:
     path = output or fresh_folder(spark, "field-count")
-    counts = _count_fields(spark, tables_dir, FIELD_INDEX, path.rstrip("/") + ".quarantine")
+    counts = _count_fields(spark, records, FIELD_INDEX, path.rstrip("/") + ".quarantine")
     text.write_lines(counts, field_count_line(F.col("field"), F.col("n")), path, text.OVERWRITE)
     return counts
 
@@ -157,3 +175,15 @@ def approx_distinct_fields_per_file(spark: SparkSession, tables_dir: str, lg_con
 def read_brace_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of every export file: path, end_offset, record."""
     return _records(spark, tables_dir)
+
+
+def airfield_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The exported airfields as typed rows under real JSON rules, written to ``output``.
+
+    Unlike the raw fields of the other jobs, commas and braces in quotes and nested
+    objects do not break a record. An existing ``output`` is refused; without one the
+    table goes to a new folder under the checkpoint root.
+    """
+    folder = output or fresh_folder(spark, "airfields")
+    read_json_objects(spark, R.record_lines(spark, tables_dir), AIRFIELD_COLUMNS).write.mode(text.ERROR_IF_EXISTS).parquet(folder)
+    return spark.read.parquet(folder)
