@@ -14,3 +14,12 @@ locations AS (SELECT x, y, count(*) AS n FROM valid_points GROUP BY x, y),
 gaps AS (SELECT x, y, n, rect_id, greatest(x1 - x, x - x2, 0) AS dx, greatest(y1 - y, y - y2, 0) AS dy FROM locations, boxes),
 best AS (SELECT x, y, n, min({{'square': dx * dx + dy * dy, 'id': rect_id}}) AS nearest FROM gaps GROUP BY x, y, n)
 SELECT x, y, n, nearest.id AS rect_id, sqrt(nearest.square) AS distance FROM best"""
+
+POINT_TILES = f"""WITH {POINT_ROWS},
+counts AS (
+  SELECT level, x >> level AS tile_x, y >> level AS tile_y, count(*) AS n
+  FROM valid_points, (SELECT unnest(range(15)) AS level) GROUP BY ALL
+)
+SELECT CAST(1 << t.level AS INTEGER) AS side, t.tile_x, t.tile_y, t.n
+FROM counts t LEFT JOIN counts up ON up.level = t.level + 1 AND up.tile_x = t.tile_x >> 1 AND up.tile_y = t.tile_y >> 1
+WHERE (t.n <= 10000 OR t.level = 0) AND (up.n IS NULL OR up.n > 10000)"""
