@@ -27,7 +27,7 @@ from planar.functions import formatting as fmt
 from planar.functions.parsing import clean_line
 from planar.operators import clustering as C
 from planar.operators.spatial import window_filter
-from planar.session import fresh_folder, list_dir, write_small_text
+from planar.session import fresh_folder, list_dir, stored, write_small_text
 from planar.sources import text
 from planar.sources.points import point_lines, valid_point_rows
 from planar.sources.seeds import (
@@ -99,14 +99,13 @@ def _snapshot_writer(spark: SparkSession, snapshot_dir: str, with_status: bool):
     return write
 
 
-def _claim_folder(spark: SparkSession, snapshot_dir: str, seeds: dict, window) -> None:
-    """Note in ``snapshot_dir`` what the run starts from, or check that an earlier run started from the same."""
-    start = [f"window {window}", *snapshot_lines(seeds, False)]
+def claim_folder(spark: SparkSession, snapshot_dir: str, start: list[str]) -> None:
+    """Note in ``snapshot_dir`` what a run starts from, or check that an earlier run started from the same."""
     folder = f"{snapshot_dir}/start"
     if "_SUCCESS" not in list_dir(spark, folder):
         write_small_text(spark, folder, start)
     elif sorted(r[0] for r in text.read_lines(spark, folder).collect()) != sorted(start):
-        raise ValueError(f"{snapshot_dir} holds the rounds of a run from other seeds or another window")
+        raise ValueError(f"{snapshot_dir} holds a run from other seeds or with other settings")
 
 
 def _restore_rounds(spark: SparkSession, snapshot_dir: str, seeds: dict, threshold, max_iter: int) -> list:
@@ -150,7 +149,7 @@ def run_single(
     restored, on_round = {}, None
     if write_snapshots:
         snapshot_dir = snapshot_dir or fresh_folder(spark, f"kmeans-{sid}")
-        _claim_folder(spark, snapshot_dir, seeds, window)
+        claim_folder(spark, snapshot_dir, [f"window {window}", *snapshot_lines(seeds, False)])
         restored = {sid: _restore_rounds(spark, snapshot_dir, seeds, threshold if stop_early else None, max_iter)}
         on_round = _snapshot_writer(spark, snapshot_dir, status_lines)
     runs = C.run_kmeans_many(
@@ -262,7 +261,7 @@ def kmeans_label_points(
     Also writes ``id,centroid: cx,cy TAB original line`` for each point to ``output`` (a new
     folder under the checkpoint root when not given; an existing folder is refused).
     """
-    labelled = _labelled_points(spark, tables_dir, set_id, max_iter, threshold)
+    labelled = stored(spark, _labelled_points(spark, tables_dir, set_id, max_iter, threshold), "labels")
     text.write_lines(labelled, _labelled_line(), output or fresh_folder(spark, "labelled-points"))
     return labelled
 
