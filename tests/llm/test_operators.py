@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+import time
 
 import numpy as np
 import tiktoken
@@ -138,6 +139,30 @@ def test_text_on_both_sides_of_a_long_menu_is_kept():
     assert line_blocks.main_text(page) == "First paragraph.\n\nThe second and longer paragraph.\n\nLast one."
 
 
+def test_windows_of_lines_decide_what_is_main_text():
+    menu = "<ul class=site-menu><li>One<li>Two<li>Three<li>Four</ul>"
+    text = "A paragraph of the article that is long enough to make a surge. " * 5 + "So it ends."
+    page = f"<div>Home</div><div>Contact</div>{menu}<div>Title</div><div>{text}</div><div>End.</div>{menu}<div>Top</div>"
+    assert line_blocks.main_text(page) == f"Title\n\n{text}\n\nEnd."
+    # Where the article is named, its shortest line stays, wherever it stands.
+    assert line_blocks.main_text(f"<div>{text}</div><article>{text}{menu}<p>End.</article>") == f"{text}\n\nEnd."
+
+
+def test_names_of_topics_are_no_adverts():
+    page = """<article><section id="ad-spending"><p>Spending rose.</section><p class="share-prices">Prices fell.<div class="ad-slot top">Buy</div>
+              <div class='x cookie_notice2'>We use</div><p data-id=ad>Last.</article>"""
+    assert line_blocks.main_text(page) == "Spending rose.\n\nPrices fell.\n\nLast."
+
+
+def test_broken_markup_takes_no_longer_than_its_length():
+    for part in ("<div ", "<p class='x ", '<a href="', "</script ", "<!-- ", "<b", "<script>", "<p>a <"):
+        started = time.monotonic()
+        line_blocks.main_text("<p>Text</p>" + part * 200_000)
+        line_blocks.main_text("<p>Text</p>" + part * 200_000 + ">")
+        assert time.monotonic() - started < 20
+    assert line_blocks.main_text("<p>Text</p><!-- open <p>x</p> y") == "Text"
+
+
 def test_small_groups_are_held_against_all_documents(spark):
     # Invented texts: plain ones from a large source, and texts of symbols, alone or among their like.
     rng = random.Random(5)
