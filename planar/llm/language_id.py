@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planar.llm.logistic import bounded_sample
 from planar.llm.storage import written
 from planar.llm.textbatch import Texts, byte_set, pieces
 
@@ -25,8 +24,8 @@ from planar.llm.textbatch import Texts, byte_set, pieces
 BUCKETS = 1 << 15
 #: Neighbouring trigrams repeat much of the same evidence, so each counts for a part.
 TRIGRAM_WEIGHT = 0.25
-#: Labelled rows that train the trigram model, about.
-MAX_LABELLED = 8_000
+#: Labelled rows of each language that train the trigram model, about.
+MAX_LABELLED = 2_000
 #: Rows that a prior counts for, at each level of the hierarchy.
 PRIOR_ROWS = 20.0
 #: Share of rows whose declaration says nothing about their language.
@@ -60,15 +59,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["label", "bucket", "n"])
 
 
+def _tag(value: Column) -> Column:
+    """The language of a tag such as "en-GB" in small letters, or an empty string."""
+    return F.lower(F.regexp_extract(F.coalesce(value, F.lit("")), r"^\s*([A-Za-z]+)", 1))
+
+
 def train(docs: DataFrame, label: str) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-probability of each trigram bucket under each, from a bounded labelled sample."""
-    labelled = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", F.col(label).alias("label"))
-    sample = bounded_sample(labelled, MAX_LABELLED).select("text", "label")
-    counts = sample.mapInArrow(_count, "label string, bucket long, n long").groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(counts["label"].unique())
-    table = np.full((BUCKETS, max(1, len(languages))), 0.1)
-    table[counts["bucket"], [languages.index(x) for x in counts["label"]]] += counts["n"]
-    return languages or ["und"], np.log(table / table.sum(axis=0))
+    """Languages and the log-probability of each trigram bucket under each.
+
+    Every language that labels a text of the table is known, however rare. The model is
+    fitted on all texts of a language or, if they are more than ``MAX_LABELLED``, on about
+    so many, chosen by a hash of their ids. Without any labelled text the only language
+    is "und".
+    """
+    labelled = docs.where(F.col("text").isNotNull()).select("doc_id", "text", _tag(F.col(label)).alias("label")).where("label != ''")
+    rows = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    languages = sorted(rows)
+    if not languages:
+        return ["und"], np.zeros((BUCKETS, 1))
+    share = F.create_map(*(F.lit(v) for name in languages for v in (name, min(1.0, MAX_LABELLED / rows[name]))))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.element_at(share, F.col("label")) * (1 << 40)
+    counts = labelled.where(F.coalesce(drawn, F.lit(True))).select("text", "label").mapInArrow(
+        _count, "label string, bucket long, n long").groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    table = np.full((BUCKETS, len(languages)), 0.1)
+    table[counts["bucket"], np.searchsorted(languages, counts["label"].to_numpy(dtype=str))] += counts["n"]
+    return languages, np.log(table / table.sum(axis=0))
 
 
 def _posterior(scores: list[Column]) -> list[Column]:
@@ -102,7 +117,7 @@ def identify(spark: SparkSession, docs: DataFrame, languages: list[str], model:
                 + [pa.array(np.bincount(row, weights=table[buckets, i], minlength=piece.num_rows).astype(float)) for i in ids],
                 names=rest + ["letters"] + [f"t{i}" for i in ids])
 
-    tag = F.lower(F.regexp_extract(F.coalesce("declared", F.lit("")), r"^\s*([A-Za-z]+)", 1))
+    tag = _tag(F.col("declared"))
     rows = docs.select("doc_id", "text", F.when(tag.isin(languages), tag).alias("declared"), "suffix", "host")
     shape = "doc_id long, declared string, suffix string, host string, letters long, " + ", ".join(f"t{i} double" for i in ids)
     scored = written(spark, rows.mapInArrow(score, shape))
