@@ -53,6 +53,18 @@ def test_an_export_stored_as_several_files_is_framed_as_a_whole(spark, scratch_d
     assert {r["field"]: r["n"] for r in counts.collect()} == {"2": 1, "5": 1, "7": 1}
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_short_records_of_a_growing_export_are_listed_once(spark, scratch_dir, files_per_batch):
+    lines = T.record_file("a.json", "{1}\n{2,3}\n{4}\n{5\n}")
+    parts = [lines[:1], lines[1:3], lines[3:], T.record_file("b.json", "{6,7}\n{8}")]
+    for i, part in enumerate(parts):
+        land(f"{scratch_dir}/in", f"p{i}", part, RECORDS)
+    jobs.stream_field_count(spark, f"{scratch_dir}/in", 1, f"{scratch_dir}/store", f"{scratch_dir}/check", files_per_batch)
+    short = jobs.streamed_short_records(spark, f"{scratch_dir}/store").collect()
+    assert sorted((r["path"], "".join(r["record"].split()), r["pieces"]) for r in short) == [
+        ("a.json", "{1}", 1), ("a.json", "{4}", 1), ("a.json", "{5}", 1), ("b.json", "{8}", 1)]
+
+
 def test_superseded_deliveries_leave_without_a_shuffle_of_lines(spark):
     later = T.T0 + datetime.timedelta(hours=1)
     rows = T.points((1, 1), src="a") + T.points((2, 2), src="a", landed_at=later) + T.points((3, 3), src="b")
