@@ -139,9 +139,12 @@ def _restore_rounds(spark: SparkSession, snapshot_dir: str, seeds: dict, thresho
 def run_single(
     spark: SparkSession, tables_dir: str, set_id=None, max_iter: int = DEFAULT_MAX_ITER,
     threshold: float | None = DEFAULT_THRESHOLD, stop_early: bool = True, window=None,
-    snapshot_dir: str | None = None, status_lines: bool = False, write_snapshots: bool = True, centres=None,
+    snapshot_dir: str | None = None, status_lines: bool = False, write_snapshots: bool = True, centres=None, locations: DataFrame | None = None,
 ):
-    """Run k-means from one seed set, or from ``centres``; returns (set_id, Run, snapshot_dir or None)."""
+    """Run k-means from one seed set, or from ``centres``; returns (set_id, Run, snapshot_dir or None).
+
+    ``locations`` (see :func:`planar.operators.clustering.weighted_locations`) replace the points of ``tables_dir``.
+    """
     if max_iter < 0:
         raise ValueError("max_iter must be >= 0")
     sid, centres = _seeds(spark, tables_dir, set_id, centres)
@@ -153,7 +156,7 @@ def run_single(
         restored = {sid: _restore_rounds(spark, snapshot_dir, seeds, threshold if stop_early else None, max_iter)}
         on_round = _snapshot_writer(spark, snapshot_dir, status_lines)
     runs = C.run_kmeans_many(
-        _locations(spark, tables_dir, window), {sid: centres}, max_iter,
+        _locations(spark, tables_dir, window) if locations is None else locations, {sid: centres}, max_iter,
         threshold if stop_early else None, stop_early, restored, on_round,
     )
     return sid, runs[sid], snapshot_dir if write_snapshots else None
@@ -167,6 +170,11 @@ def _history(spark: SparkSession, run: C.Run) -> DataFrame:
     return spark.createDataFrame(rows, HISTORY_SCHEMA)
 
 
+def rounds_from(spark: SparkSession, locations: DataFrame, centres, max_iter: int, threshold: float, snapshot_dir: str) -> DataFrame:
+    """The centres of every round over weighted ``locations``, started from ``centres``, until they settle."""
+    return _history(spark, run_single(spark, "", None, max_iter, threshold, snapshot_dir=snapshot_dir, centres=centres, locations=locations)[1])
+
+
 def _status_rows(run: C.Run):
     centres, converged = run.reported()
     status = fmt.CONVERGED if converged else fmt.NOT_CONVERGED
