@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planar.llm import bpe, decontaminate, language_id, line_blocks, minmax_dedup, outliers, secrets, site_quality, suffix_dedup, toxicity
@@ -40,11 +40,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify(spark, rows, languages, model)
 
 
+def _host(url: str) -> Column:
+    return F.regexp_extract(url, r"^[a-z]+://(?:[^/@]*@)?(?:www\.)?([^/:?#]+)", 1)
+
+
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every page from its main text, its markup, its address suffix and its host."""
     languages, model = language_id.train(_table(spark, tables_dir, "documents"), "lang")
     pages = _table(spark, tables_dir, "pages")
-    host = F.regexp_extract("url", r"^[a-z]+://(?:[^/@]*@)?(?:www\.)?([^/:?#]+)", 1)
+    host = _host("url")
     evidence = pages.select(
         F.col("page_id").alias("doc_id"), F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z-]+)""", 1).alias("declared"),
         F.regexp_extract(host, r"\.([^.]+)$", 1).alias("suffix"), host.alias("host"))
@@ -58,6 +62,18 @@ def site_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return site_quality.score_sites(spark, docs, _table(spark, tables_dir, "labels"))
 
 
+def page_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every page from its main text, its host and the first folder of its address.
+
+    The text classifier learns from the labelled documents.
+    """
+    pages = line_blocks.extract_pages(_table(spark, tables_dir, "pages"))
+    folder = F.regexp_extract("url", r"^[a-z]+://[^/?#]+(/[^/?#]+/)", 1)
+    texts = pages.select(F.col("page_id").alias("doc_id"), "text", _host("url").alias("host"), folder.alias("path"))
+    scores = site_quality.score_sites(spark, texts, _table(spark, tables_dir, "labels"), _table(spark, tables_dir, "documents"))
+    return scores.withColumnRenamed("doc_id", "page_id")
+
+
 def linked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the credentials found by plain patterns, and all spans including linked parts."""
     found = secrets.find_secrets(spark, _table(spark, tables_dir, "documents"))
