@@ -1,12 +1,12 @@
-"""Remove long byte strings that occur earlier in the corpus, by sorting suffix buckets.
+"""Remove long byte strings that occur earlier in the corpus, matched by hash in buckets.
 
 Two places share a string of ``LENGTH`` bytes if their suffixes agree that far. Sorting
 every suffix of a corpus would take many times its size, so a difference cover decides
 first which suffixes can have a twin. The cover is a set of residues: whatever two places
 are compared, some offset below ``PERIOD`` brings both onto sampled positions. So sampled
 suffixes are named by their first ``SAMPLE_LENGTH`` bytes, and only places with a sample
-whose name occurs twice can start a repeated string. These few suffixes are sorted one
-bucket at a time, and in each bucket the first holder of a string stands.
+whose name occurs twice can start a repeated string. The strings at these few places are
+compared by their hashes, one bucket of hashes at a time, and the first holder of each stands.
 
 The corpus lies in shards of a few megabytes, in order of doc_id. A shard sends each name
 once, as packed differences of sorted numbers, and gets a bit for each back. Names are 64
