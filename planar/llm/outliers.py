@@ -6,9 +6,12 @@ group of documents of one language and source gets a robust centre and scatter o
 those vectors: the minimum covariance determinant, the mean and covariance of the
 share of rows that lie closest together. A document whose Mahalanobis distance from
 its group's centre is beyond a chi-squared quantile is rejected. Small groups say too
-little about what is normal; their documents are held against the estimate of all documents.
+little about what is normal, so each estimate is drawn towards that of all documents, the
+more the fewer rows stand behind it.
 
-The estimate is refined by concentration steps. Each step is one grouped aggregation
+The search starts from all rows of a group and from several small random draws, as a single
+start may settle on a core that holds outliers; the least determinant wins. Starts are
+refined by concentration steps. Each step is one grouped aggregation
 over all rows: rows fall into narrow bins of their distance to the current centre, and
 the sums of the nearest bins that hold the wanted share give the next estimate. A task
 sends one row per group and bin, so a source with a third of all documents is no
@@ -38,9 +41,13 @@ MAX_REPEAT_PERCENT = 30
 CORE_SHARE = 0.75
 #: Variance of normal rows over that of their nearest three quarters, in six dimensions.
 WIDENING = 1.36
-CONCENTRATION_STEPS = 4
-#: Groups of fewer rows use the estimate of all documents together.
-MIN_GROUP = 200
+#: Starts from a few random rows, besides the one from all rows, and the rows of each.
+DRAWS = 3
+DRAWN_ROWS = 18
+#: Concentration steps of all starts, and further ones of the best.
+EARLY_STEPS, LATE_STEPS = 2, 2
+#: The estimate of all documents counts as much as this many rows of a group.
+PRIOR_ROWS = 200
 #: The group of all documents; the names of others are JSON objects.
 EVERYTHING = "all"
 #: Least standard deviation of each feature, since most texts have no symbol or repeat at all.
@@ -123,7 +130,7 @@ def _sums() -> list[F.Column]:
 
 
 def _estimate(frames: Iterator[pd.DataFrame], scale: float) -> Iterator[pd.DataFrame]:
-    """Turn sums of each group into its centre and the inverse of its scatter."""
+    """Turn the sums of each start of a group into centre, scatter, inverse scatter and volume."""
     floor = np.diag(np.square(SPREAD_FLOOR))
     for frame in frames:
         rows = []
@@ -132,41 +139,71 @@ def _estimate(frames: Iterator[pd.DataFrame], scale: float) -> Iterator[pd.DataF
             scatter = np.empty((len(_DIMS), len(_DIMS)))
             for i, j in _PAIRS:
                 scatter[i, j] = scatter[j, i] = r[f"s{i}{j}"] / r["n"] - centre[i] * centre[j]
-            inverse = np.linalg.inv(scatter * scale + floor)
-            rows.append((r["group"], centre.tolist(), inverse.ravel().tolist()))
-        yield pd.DataFrame(rows, columns=["group", "centre", "inverse"])
+            scatter = scatter * scale + floor
+            rows.append((r["group"], r["start"], centre.tolist(), scatter.ravel().tolist(), np.linalg.inv(scatter).ravel().tolist(), np.linalg.slogdet(scatter)[1]))
+        yield pd.DataFrame(rows, columns=["group", "start", "centre", "scatter", "inverse", "volume"])
+
+
+_ESTIMATES = "group string, start int, centre array<double>, scatter array<double>, inverse array<double>, volume double"
 
 
 def _with_distance(points: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Add the squared Mahalanobis distance of every row to its group's centre."""
-    joined = points.join(estimates, "group", "left")
+    """Add the squared Mahalanobis distance of every row to the centres of its group."""
+    joined = points.join(estimates.drop("scatter", "volume"), "group", "left")
     away = [F.col(f"x{i}") - F.col("centre")[i] for i in _DIMS]
     size = len(_DIMS)
     terms = [away[i] * away[j] * F.col("inverse")[i * size + j] * (1 if i == j else 2) for i, j in _PAIRS]
     return joined.withColumn("distance", sum(terms[1:], terms[0])).drop("centre", "inverse")
 
 
-def group_estimates(spark: SparkSession, points: DataFrame, steps: int = CONCENTRATION_STEPS) -> DataFrame:
-    """Robust centre and inverse scatter per ``group`` of ``points`` (group, x0...).
+def _first_estimates(points: DataFrame) -> DataFrame:
+    """One estimate from all rows of each group, and ``DRAWS`` from a few rows drawn by hash."""
+    drawn = points.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(DRAWS))))
+    by_chance = Window.partitionBy("group", "start").orderBy(F.xxhash64("start", "doc_id", *(f"x{i}" for i in _DIMS)))
+    few = drawn.withColumn("row", F.row_number().over(by_chance)).where(F.col("row") <= DRAWN_ROWS).drop("row")
+    sums = points.groupBy("group", F.lit(0).alias("start")).agg(*_sums()).unionByName(few.groupBy("group", "start").agg(*_sums()))
+    return sums.mapInPandas(partial(_estimate, scale=1.0), _ESTIMATES)
 
-    Starts from all rows of a group and takes ``steps`` concentration steps. The scatter
-    of the nearest rows is too small for the whole group, so it is widened by the factor
-    that makes it right for normal data.
-    """
-    shape = "group string, centre array<double>, inverse array<double>"
-    estimates = written(spark, points.groupBy("group").agg(*_sums()).mapInPandas(partial(_estimate, scale=1.0), shape))
+
+def _concentrated(points: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The estimates from the ``CORE_SHARE`` of rows that lie nearest to each given one."""
+    nearest = Window.partitionBy("group", "start").orderBy("bin")
+    before = F.coalesce(F.sum("n").over(nearest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    wanted = CORE_SHARE * F.sum("n").over(Window.partitionBy("group", "start")) - before
     names = ["n", *(f"s{i}" for i in _DIMS), *(f"s{i}{j}" for i, j in _PAIRS)]
-    nearest = Window.partitionBy("group").orderBy("bin")
-    for step in range(steps):
-        binned = _with_distance(points, estimates).withColumn(
-            "bin", F.floor(F.log1p(F.greatest("distance", F.lit(0.0))) * BINS_PER_UNIT))
-        core = (
-            binned.groupBy("group", "bin").agg(*_sums())
-            .withColumn("before", F.coalesce(F.sum("n").over(nearest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .withColumn("rows", F.sum("n").over(Window.partitionBy("group")))
-            .where(F.col("before") < CORE_SHARE * F.col("rows"))
-            .groupBy("group").agg(*(F.sum(c).alias(c) for c in names)))
-        estimates = written(spark, core.mapInPandas(partial(_estimate, scale=WIDENING), shape))
+    binned = _with_distance(points, estimates).withColumn("bin", F.floor(F.log1p(F.greatest("distance", F.lit(0.0))) * BINS_PER_UNIT))
+    # The last bin counts with the share that is still wanted, so all cores of a group are equally large.
+    core = binned.groupBy("group", "start", "bin").agg(*_sums()).withColumn("part", F.least(wanted / F.col("n"), F.lit(1.0))).where("part > 0").groupBy(
+        "group", "start").agg(*(F.sum(F.col(c) * F.col("part")).alias(c) for c in names))
+    return core.mapInPandas(partial(_estimate, scale=WIDENING), _ESTIMATES)
+
+
+def _shrunk(frames: Iterator[pd.DataFrame], centre: np.ndarray, scatter: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Draw each group's estimate towards that of all documents, the more the fewer rows it has."""
+    for frame in frames:
+        rows = []
+        for r in frame.to_dict("records"):
+            own = r["size"] / (r["size"] + PRIOR_ROWS)
+            mixed = own * np.array(r["scatter"]) + (1 - own) * scatter
+            rows.append((r["group"], (own * np.array(r["centre"]) + (1 - own) * centre).tolist(), np.linalg.inv(mixed.reshape(len(_DIMS), -1)).ravel().tolist()))
+        yield pd.DataFrame(rows, columns=["group", "centre", "inverse"])
+
+
+def robust_estimates(spark: SparkSession, points: DataFrame) -> DataFrame:
+    """The minimum covariance determinant of each ``group`` of ``points`` (group, doc_id, x0...).
+
+    Every start takes ``EARLY_STEPS`` concentration steps; the one whose core then has the
+    scatter of least determinant goes on for ``LATE_STEPS`` more. The scatter of the nearest
+    rows is too small for the whole group, so it is widened by the factor that makes it
+    right for normal data.
+    """
+    estimates = written(spark, _first_estimates(points))
+    for _ in range(EARLY_STEPS):
+        estimates = written(spark, _concentrated(points, estimates))
+    best = F.min_by(F.struct(*estimates.columns), F.struct("volume", "start"))
+    estimates = written(spark, estimates.groupBy(F.col("group").alias("of")).agg(best.alias("best")).select("best.*"))
+    for _ in range(LATE_STEPS):
+        estimates = written(spark, _concentrated(points, estimates))
     return estimates
 
 
@@ -175,19 +212,24 @@ def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Returns doc_id, the statistics, ``base_failed``, ``kept`` and ``distance``. Rows that
     fail the plain rules shape no estimate and have no distance. Null languages or sources
-    form groups of their own; groups under ``MIN_GROUP`` rows are judged by all documents.
+    form groups of their own. Very long texts are read whole, and other columns are ignored.
     Repeated rows each get their verdict, and an empty table gives an empty result.
     """
     stats = written(spark, text_statistics(docs)).withColumn("base_failed", base_failed())
-    large = stats.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_GROUP).select(
-        F.col("lang").alias("l_lang"), F.col("source").alias("l_source"), F.to_json(F.struct("lang", "source")).alias("own"))
-    points = stats.join(
-        large, F.col("lang").eqNullSafe(F.col("l_lang")) & F.col("source").eqNullSafe(F.col("l_source")), "left").select(
-        "doc_id", *STATISTICS, "base_failed", F.coalesce("own", F.lit(EVERYTHING)).alias("group"), *(f.alias(f"x{i}") for i, f in enumerate(_features())))
-    # Every sound row shapes the estimate of all documents, and that of its own group if it is large.
+    points = stats.select(
+        "doc_id", *STATISTICS, "base_failed", F.to_json(F.struct("lang", "source")).alias("group"), *(f.alias(f"x{i}") for i, f in enumerate(_features())))
+    # Every sound row shapes the estimate of its own group and that of all documents.
     shaping = points.where("not base_failed").select(
-        F.explode(F.array_distinct(F.array("group", F.lit(EVERYTHING)))).alias("group"), *(f"x{i}" for i in _DIMS))
-    estimates = group_estimates(spark, shaping)
+        F.explode(F.array("group", F.lit(EVERYTHING))).alias("group"), "doc_id", *(f"x{i}" for i in _DIMS))
+    found = robust_estimates(spark, shaping)
+    overall = found.where(F.col("group") == EVERYTHING).first()
+    if overall:
+        sizes = points.where("not base_failed").groupBy("group").agg(F.count("*").alias("size"))
+        shrink = partial(_shrunk, centre=np.array(overall["centre"]), scatter=np.array(overall["scatter"]))
+        estimates = found.join(sizes, "group").select("group", "size", "centre", "scatter").mapInPandas(shrink, "group string, centre array<double>, inverse array<double>")
+    else:
+        estimates = found.select("group", "centre", "inverse")
+    estimates = written(spark, estimates)
     return _with_distance(points, estimates).select(
         "doc_id", *STATISTICS, "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"),
