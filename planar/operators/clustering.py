@@ -187,6 +187,11 @@ def _sums_in_one_set(locations: DataFrame, centres) -> DataFrame:
         F.sum("n").alias("n"), F.sum(d2 * F.col("n")).alias("sse"))
 
 
+def _nearest_row(x: np.ndarray, y: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The row of the nearest of ``centres``, sorted by id; the first of equal distances is that of the lowest id."""
+    return np.sqrt((x[:, None] - centres[:, 0]) ** 2 + (y[:, None] - centres[:, 1]) ** 2).argmin(axis=1)
+
+
 def _sums_in_many_sets(locations: DataFrame, seed_sets: dict) -> DataFrame:
     """Centres of many sets are data, not code: one pass serves all sets and compiles nothing new."""
     tables = [(sid, np.array([c[0] for c in cs], np.int32), np.array([c[1:] for c in cs], float)) for sid, cs in seed_sets.items()]
@@ -199,9 +204,7 @@ def _sums_in_many_sets(locations: DataFrame, seed_sets: dict) -> DataFrame:
                 step = max(1, BLOCK_DISTANCES // len(ids))
                 for i in range(0, len(x), step):
                     px, py, w = x[i:i + step], y[i:i + step], n[i:i + step]
-                    # The first of equal distances is that of the lowest id.
-                    distance = np.sqrt((px[:, None] - at[:, 0]) ** 2 + (py[:, None] - at[:, 1]) ** 2)
-                    near = distance.argmin(axis=1)
+                    near = _nearest_row(px, py, at)
                     least = (px - at[near, 0]) ** 2 + (py - at[near, 1]) ** 2
                     for row, value in enumerate((px * w, py * w, w, least * w)):
                         total[row] += np.bincount(near, weights=value, minlength=len(ids))
@@ -234,6 +237,53 @@ def location_sums(locations: DataFrame, seed_sets: dict) -> dict:
     return found
 
 
+def labels_in_sets(locations: DataFrame, seed_sets: dict) -> DataFrame:
+    """n and ``labels`` of weighted locations (x, y, n): the row of the nearest centre in every set.
+
+    ``seed_sets`` maps set ids to non-empty lists of (cluster_id, cx, cy); labels follow the
+    order of the set ids and count each set's centres from 0 by their ids.
+    """
+    tables = [np.array([c[1:] for c in sorted(centres)], float) for _, centres in sorted(seed_sets.items())]
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y"))
+            labels = np.empty((len(x), len(tables)), np.int32)
+            for at, column in zip(tables, labels.T):
+                step = max(1, BLOCK_DISTANCES // len(at))
+                for i in range(0, len(x), step):
+                    column[i:i + step] = _nearest_row(x[i:i + step], y[i:i + step], at)
+            ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * len(tables))
+            yield pa.RecordBatch.from_arrays([batch.column("n"), pa.ListArray.from_arrays(ends, pa.array(labels.ravel()))], names=["n", "labels"])
+
+    return locations.select("x", "y", "n").mapInArrow(label, "n bigint, labels array<int>")
+
+
+def pair_agreement(labelled: DataFrame, set_ids: list) -> DataFrame:
+    """set_a, set_b and agreement for every two sets of ``labelled`` (n, labels in the order of ``set_ids``).
+
+    The agreement is the adjusted Rand index over all pairs of points: 1 if both sets
+    group them alike, about 0 if no more alike than by chance, null if there is nothing to compare.
+    Points are summed up by their labels in all sets first; pairs of points are only counted.
+    """
+    ids = F.array(*(F.lit(int(i)) for i in set_ids))
+    pairs = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(len(set_ids) - 2)), lambda i: F.transform(
+        F.sequence(i + 1, F.lit(len(set_ids) - 1)), lambda j: F.struct(
+            F.get(ids, i).alias("set_a"), F.get(ids, j).alias("set_b"), F.get("labels", i).alias("a"), F.get("labels", j).alias("b")))))
+    shared = labelled.groupBy("labels").agg(F.sum("n").alias("n")).select(F.explode(pairs).alias("p"), "n").groupBy("p.set_a", "p.set_b", "p.a", "p.b").agg(F.sum("n").alias("n"))
+    # Each group under both sets also counts towards its group under one set, and towards all points.
+    views = F.array(*(F.struct(F.lit(kind).alias("kind"), F.when(F.lit(a), F.col("a")).alias("a"), F.when(F.lit(b), F.col("b")).alias("b"))
+                      for kind, a, b in (("both", True, True), ("a", True, False), ("b", False, True), ("all", False, False))))
+    groups = shared.select("set_a", "set_b", F.explode(views).alias("v"), "n").groupBy("set_a", "set_b", "v").agg(F.sum("n").cast("decimal(18,0)").alias("n"))
+    within = F.col("n") * (F.col("n") - 1).cast("decimal(18,0)") / 2
+    counts = groups.groupBy("set_a", "set_b").agg(*(
+        F.sum(F.when(F.col("v.kind") == kind, within.cast("decimal(38,0)"))).alias(kind) for kind in ("both", "a", "b", "all")))
+    telling = ~((F.col("a") == F.col("b")) & ((F.col("a") == F.col("all")) | (F.col("a") == 0)))
+    both, a, b, total = (F.col(c).cast("double") for c in ("both", "a", "b", "all"))
+    chance = F.try_divide(a * b, total)
+    return counts.select("set_a", "set_b", F.when(telling, F.try_divide(both - chance, (a + b) / 2 - chance)).alias("agreement"))
+
+
 def run_kmeans_many(
     locations: DataFrame,
     seed_sets: dict,

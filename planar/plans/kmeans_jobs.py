@@ -494,6 +494,19 @@ def kmeans_best_seed_set(spark: SparkSession, tables_dir: str, k: int | None = N
     return spark.createDataFrame(rows, "set_id bigint, cluster_id int, cx double, cy double, status string, sse double")
 
 
+def seed_set_agreement(spark: SparkSession, tables_dir: str, max_iter: int = DEFAULT_MAX_ITER,
+                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """How far the runs of every two accepted seed sets group the points alike, to tell stable clusters from accidents of the start."""
+    runs = run_all_sets(spark, tables_dir, max_iter, threshold)
+    reported = {sid: [(c, *xy) for c, xy in run.reported()[0].items()] for sid, (_, run, _) in runs.items()}
+    set_ids = sorted(reported)
+    locations = _locations(spark, tables_dir)
+    if len(set_ids) < 2 or locations.isEmpty():
+        pairs = [(a, b, None) for i, a in enumerate(set_ids) for b in set_ids[i + 1:]]
+        return spark.createDataFrame(pairs, "set_a bigint, set_b bigint, agreement double")
+    return C.pair_agreement(C.labels_in_sets(locations, reported), set_ids)
+
+
 def kmeans_minibatch(
     spark: SparkSession, tables_dir: str, set_id: int | None = None, batches: int = 10,
     fraction: float = 0.1, seed: int = 7,

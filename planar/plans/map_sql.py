@@ -23,3 +23,19 @@ counts AS (
 SELECT CAST(1 << t.level AS INTEGER) AS side, t.tile_x, t.tile_y, t.n
 FROM counts t LEFT JOIN counts up ON up.level = t.level + 1 AND up.tile_x = t.tile_x >> 1 AND up.tile_y = t.tile_y >> 1
 WHERE (t.n <= 10000 OR t.level = 0) AND (up.n IS NULL OR up.n > 10000)"""
+
+HOT_SPOT_SCORES = f"""WITH {POINT_ROWS},
+placed AS (SELECT CAST(landed_at AS DATE) AS day, (x - 1) // 100 AS cell_x, (y - 1) // 100 AS cell_y
+           FROM valid_points JOIN latest USING (src) WHERE x BETWEEN 1 AND 10000 AND y BETWEEN 1 AND 10000),
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS no FROM (SELECT DISTINCT day FROM placed)),
+counts AS (SELECT no, cell_x, cell_y, count(*) AS n FROM placed JOIN days USING (day) GROUP BY ALL),
+cubes AS (SELECT day, no, cell_x, cell_y, coalesce(n, 0) AS n
+          FROM (SELECT * FROM days, (SELECT unnest(range(100)) AS cell_x), (SELECT unnest(range(100)) AS cell_y)) LEFT JOIN counts USING (no, cell_x, cell_y)),
+steps AS (SELECT unnest([-1, 0, 1]) AS step),
+sums AS (SELECT a.day, a.cell_x, a.cell_y, any_value(a.n) AS n, sum(b.n) AS around, count(*) AS w
+         FROM cubes a, steps s, steps t, steps u, cubes b
+         WHERE b.no = a.no + s.step AND b.cell_x = a.cell_x + t.step AND b.cell_y = a.cell_y + u.step GROUP BY ALL),
+overall AS (SELECT count(*) AS total, avg(n) AS mean, stddev_pop(n) AS spread FROM cubes)
+SELECT day, cell_x, cell_y, n, CAST(around AS BIGINT) AS around,
+       CASE WHEN spread > 0 AND w < total THEN (around - mean * w) / (spread * sqrt((total * w - w * w) / (total - 1))) END AS score
+FROM sums, overall"""

@@ -41,7 +41,7 @@ def _norm(v):
         if math.isnan(v):
             return (0, "")
         return (1, round(v, 6) + 0.0)
-    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+    if isinstance(v, datetime.date):
         ts = pd.Timestamp(v)
         return (1, ts.tz_convert("UTC").tz_localize(None).isoformat() if ts.tzinfo else ts.isoformat())
     if hasattr(v, "item"):
