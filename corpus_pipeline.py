@@ -3,6 +3,11 @@
 ``STAGES`` names the stages in order. Each takes (spark, docs, tables_dir) and works on
 all that the stage before it kept; all but the last return the columns they were given.
 ``run`` writes the result of every stage as Parquet and gives it to the next.
+
+Ids tell documents apart, so rows that share one are judged together: if one of them goes,
+all do. Rows without an id cannot be named and stay. Null, empty and letterless texts go with the
+first stage. Texts are read whole, however long. Other columns, whatever their names, pass
+through all stages but the last, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

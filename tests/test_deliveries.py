@@ -120,3 +120,14 @@ def test_bad_lines_of_superseded_deliveries_are_kept(spark, scratch_dir, runs):
     tables = T.write_tables(scratch_dir + "/t", point_lines=bad("first", T.T0) + bad("second", later) + T.points((1, 1), src="a", landed_at=later))
     incremental.point_table_upsert(spark, tables, runs=runs, store_dir=f"{scratch_dir}/store").collect()
     assert sorted(r["line"] for r in spark.read.parquet(f"{scratch_dir}/store/quarantine").collect()) == ["first", "second"]
+
+
+def test_older_points_count_less_in_streamed_centres(spark, scratch_dir):
+    tables = T.write_tables(f"{scratch_dir}/t", seed_lines=[{"set_id": 1, "line": "1,0,0"}, {"set_id": 1, "line": "2,50,50"}])
+    run = lambda: {tuple(r) for r in jobs.streaming_kmeans(
+        spark, f"{scratch_dir}/in", tables, 1, decay=0.5, state_dir=f"{scratch_dir}/state", checkpoint_dir=f"{scratch_dir}/check").collect()}
+    land(f"{scratch_dir}/in", "p0", T.points((0, 0), (2, 0), src="a"), POINTS)
+    assert run() == {(1, 1.0, 0.0, 2.0), (2, 50.0, 50.0, 0.0)}
+    land(f"{scratch_dir}/in", "p1", T.points((4, 0), src="b"), POINTS)
+    assert run() == {(1, 2.5, 0.0, 2.0), (2, 50.0, 50.0, 0.0)}
+    assert run() == {(1, 2.5, 0.0, 2.0), (2, 50.0, 50.0, 0.0)}
