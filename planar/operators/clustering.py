@@ -30,6 +30,10 @@ from planar.functions.geometry import euclidean, squared_distance
 UNROLL_LIMIT = 64
 # Distances that a task holds at once while it assigns locations in several seed sets.
 BLOCK_DISTANCES = 1_000_000
+# Neighbouring locations that are assigned as one where only one centre can be nearest to all of them.
+BLOCK = 128
+# Locations that a task arranges in blocks at once.
+PIECE = 512 * BLOCK
 
 
 def nearest_centre(x: Column, y: Column, centres) -> Column:
@@ -192,22 +196,91 @@ def _nearest_row(x: np.ndarray, y: np.ndarray, centres: np.ndarray) -> np.ndarra
     return np.sqrt((x[:, None] - centres[:, 0]) ** 2 + (y[:, None] - centres[:, 1]) ** 2).argmin(axis=1)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """x, y and n as rows of an array, ``PIECE`` locations at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.array([batch.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y", "n")], float))
+        size += batch.num_rows
+        if size >= PIECE:
+            rows = np.concatenate(held, axis=1)
+            full = size - size % PIECE
+            yield from np.split(rows[:, :full], range(PIECE, full, PIECE), axis=1)
+            held, size = [rows[:, full:]], size - full
+    if size:
+        yield np.concatenate(held, axis=1)
+
+
+def in_blocks(locations: DataFrame) -> DataFrame:
+    """Weighted locations (x, y, n) in an order where every ``BLOCK`` of them lie close together."""
+    def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x, y, n in _pieces(batches):
+            strip = BLOCK * max(1, round((len(x) / BLOCK) ** 0.5))
+            order = np.lexsort((y, np.arange(len(x)) // strip))
+            yield pa.RecordBatch.from_arrays([pa.array(x[order]), pa.array(y[order]), pa.array(n[order].astype(np.int64))], names=["x", "y", "n"])
+
+    ordered = locations.select("x", "y", "n").repartitionByRange("x", "y").sortWithinPartitions("x", "y")
+    return ordered.mapInArrow(arrange, "x double, y double, n bigint")
+
+
+class _Blocks:
+    """A piece of weighted locations, with the bounds and sums of its blocks."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, n: np.ndarray):
+        starts = np.arange(0, len(x), BLOCK)
+        self.at, self.n, self.of = np.array([x, y]), n, np.arange(len(x)) // BLOCK
+        self.low, self.high = (f.reduceat(self.at, starts, axis=1) for f in (np.minimum, np.maximum))
+        self.weight, self.sums = np.add.reduceat(n, starts), np.add.reduceat(self.at * n, starts, axis=1)
+        self.mean = self.sums / self.weight
+        self.spread = np.add.reduceat(((self.at - self.mean[:, self.of]) ** 2).sum(axis=0) * n, starts)
+
+    def add_to(self, total: np.ndarray, centres: np.ndarray) -> None:
+        """Add sx, sy, n and sse of every centre's locations to the rows of ``total``."""
+        near = _nearest_row(*(self.low + self.high) / 2, centres)
+        here, gap = centres[near].T, 0.0
+        for k in (0, 1):
+            # The corner of the block that lies farthest towards the other centre decides between the two.
+            corner = np.where(centres[:, k] > here[k][:, None], self.high[k][:, None], self.low[k][:, None])
+            gap = gap + (centres[:, k] - corner) ** 2 - (here[k][:, None] - corner) ** 2
+        scale = ((self.high - self.low) ** 2).sum(axis=0) + ((here - self.mean) ** 2).sum(axis=0)
+        possible = ~(gap > 1e-9 * scale[:, None])
+        possible[np.arange(len(near)), near] = True
+        alone = possible.sum(axis=1) == 1
+        cost = self.spread + self.weight * ((self.mean - here) ** 2).sum(axis=0)
+        self._count(total, near[alone], *self.sums[:, alone], self.weight[alone], cost[alone])
+        rows = np.flatnonzero(~alone[self.of])
+        if not len(rows):
+            return
+        most = possible.sum(axis=1).max()
+        choice = np.argsort(~possible, axis=1, kind="stable")[:, :most]
+        step = max(1, BLOCK_DISTANCES // most)
+        for i in range(0, len(rows), step):
+            row = rows[i:i + step]
+            (x, y), w, options = self.at[:, row], self.n[row], choice[self.of[row]]
+            distance = np.sqrt((x[:, None] - centres[options, 0]) ** 2 + (y[:, None] - centres[options, 1]) ** 2)
+            best = options[np.arange(len(row)), distance.argmin(axis=1)]
+            self._count(total, best, x * w, y * w, w, ((x - centres[best, 0]) ** 2 + (y - centres[best, 1]) ** 2) * w)
+
+    @staticmethod
+    def _count(total: np.ndarray, centre: np.ndarray, *values: np.ndarray) -> None:
+        for row, value in enumerate(values):
+            total[row] += np.bincount(centre, weights=value, minlength=total.shape[1])
+
+
 def _sums_in_many_sets(locations: DataFrame, seed_sets: dict) -> DataFrame:
-    """Centres of many sets are data, not code: one pass serves all sets and compiles nothing new."""
+    """Centres of many sets are data, not code: one pass serves all sets and compiles nothing new.
+
+    Locations in the order of :func:`in_blocks` are mostly assigned a block at a time; any
+    order gives the same result.
+    """
     tables = [(sid, np.array([c[0] for c in cs], np.int32), np.array([c[1:] for c in cs], float)) for sid, cs in seed_sets.items()]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.zeros((4, len(ids))) for _, ids, _ in tables]
-        for batch in batches:
-            x, y, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y", "n"))
-            for (_, ids, at), total in zip(tables, sums):
-                step = max(1, BLOCK_DISTANCES // len(ids))
-                for i in range(0, len(x), step):
-                    px, py, w = x[i:i + step], y[i:i + step], n[i:i + step]
-                    near = _nearest_row(px, py, at)
-                    least = (px - at[near, 0]) ** 2 + (py - at[near, 1]) ** 2
-                    for row, value in enumerate((px * w, py * w, w, least * w)):
-                        total[row] += np.bincount(near, weights=value, minlength=len(ids))
+        for piece in _pieces(batches):
+            blocks = _Blocks(*piece)
+            for (_, _, at), total in zip(tables, sums):
+                blocks.add_to(total, at)
         for (sid, ids, _), total in zip(tables, sums):
             seen = total[2] > 0
             yield pa.RecordBatch.from_arrays(

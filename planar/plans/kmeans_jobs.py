@@ -428,7 +428,7 @@ def run_all_sets(spark: SparkSession, tables_dir: str, max_iter: int, threshold:
         accepted = [sid for sid in accepted if sizes[sid] == k]
     if not accepted:
         return {}
-    locations = _locations(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    locations = C.in_blocks(_locations(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     results = {}
     try:
         for batch in _batches(accepted, sizes):
