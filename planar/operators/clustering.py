@@ -215,7 +215,11 @@ def in_blocks(locations: DataFrame) -> DataFrame:
     """Weighted locations (x, y, n) in an order where every ``BLOCK`` of them lie close together."""
     def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x, y, n in _pieces(batches):
-            strip = BLOCK * max(1, round((len(x) / BLOCK) ** 0.5))
+            blocks = -(-len(x) // BLOCK)
+            wide, tall = (float(np.subtract(*np.quantile(v, [0.9, 0.1]))) for v in (x, y))
+            # As many strips as make the blocks about as wide as they are tall.
+            strips = min(blocks, max(1, round((blocks * wide / tall) ** 0.5))) if 0 < tall < np.inf and wide < np.inf else blocks
+            strip = BLOCK * -(-blocks // strips)
             order = np.lexsort((y, np.arange(len(x)) // strip))
             yield pa.RecordBatch.from_arrays([pa.array(x[order]), pa.array(y[order]), pa.array(n[order].astype(np.int64))], names=["x", "y", "n"])
 
@@ -248,15 +252,19 @@ class _Blocks:
         alone = possible.sum(axis=1) == 1
         cost = self.spread + self.weight * ((self.mean - here) ** 2).sum(axis=0)
         self._count(total, near[alone], *self.sums[:, alone], self.weight[alone], cost[alone])
-        rows = np.flatnonzero(~alone[self.of])
-        if not len(rows):
+        mixed = np.flatnonzero(~alone)
+        if not len(mixed):
             return
+        possible = possible[mixed]
+        rows = (mixed[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        rows = rows[rows < len(self.n)]
+        block = np.repeat(np.arange(len(mixed)), BLOCK)[:len(rows)]
         most = possible.sum(axis=1).max()
         choice = np.argsort(~possible, axis=1, kind="stable")[:, :most]
         step = max(1, BLOCK_DISTANCES // most)
         for i in range(0, len(rows), step):
             row = rows[i:i + step]
-            (x, y), w, options = self.at[:, row], self.n[row], choice[self.of[row]]
+            (x, y), w, options = self.at[:, row], self.n[row], choice[block[i:i + step]]
             distance = np.sqrt((x[:, None] - centres[options, 0]) ** 2 + (y[:, None] - centres[options, 1]) ** 2)
             best = options[np.arange(len(row)), distance.argmin(axis=1)]
             self._count(total, best, x * w, y * w, w, ((x - centres[best, 0]) ** 2 + (y - centres[best, 1]) ** 2) * w)
