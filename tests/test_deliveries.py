@@ -131,3 +131,12 @@ def test_older_points_count_less_in_streamed_centres(spark, scratch_dir):
     land(f"{scratch_dir}/in", "p1", T.points((4, 0), src="b"), POINTS)
     assert run() == {(1, 2.5, 0.0, 2.0), (2, 50.0, 50.0, 0.0)}
     assert run() == {(1, 2.5, 0.0, 2.0), (2, 50.0, 50.0, 0.0)}
+
+
+def test_many_small_deliveries_share_a_micro_batch(spark, scratch_dir):
+    for i in range(12):
+        land(f"{scratch_dir}/in", f"p{i:02}", T.points((i, i), src=f"f{i}") + T.points((i, 0), src="again", landed_at=T.T0 + datetime.timedelta(hours=i)), POINTS)
+    tables = T.write_tables(f"{scratch_dir}/t", rect_lines=T.rects("r1,0,0,9,9"))
+    found = jobs.stream_spatial_join(spark, f"{scratch_dir}/in", tables, f"{scratch_dir}/store", f"{scratch_dir}/check")
+    assert sorted((r["src"], r["x"]) for r in found.collect()) == [(f"f{i}", i) for i in range(10)]
+    assert len(jobs.DeliveryStore(spark, f"{scratch_dir}/store").committed_runs()) == 1
