@@ -365,6 +365,71 @@ def pair_agreement(labelled: DataFrame, set_ids: list) -> DataFrame:
     return counts.select("set_a", "set_b", F.when(telling, F.try_divide(both - chance, (a + b) / 2 - chance)).alias("agreement"))
 
 
+def _packed(points: DataFrame) -> DataFrame:
+    """Points (step, x, y) with the coordinates of some thousand points of a step in each row, quick to read many times."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step, x, y = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("step", "x", "y"))
+            found = np.unique(step)
+            packed = ([v[step == s].astype(float).tobytes() for s in found] for v in (x, y))
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *(pa.array(v, pa.binary()) for v in packed)], names=["step", "x", "y"])
+
+    return points.select("step", "x", "y").mapInArrow(pack, "step int, x binary, y binary")
+
+
+def _sums_by_step(packed: DataFrame, path: np.ndarray) -> DataFrame:
+    """sx, sy and n of packed points per step and row of the nearest of that step's centres in ``path``."""
+    steps, count, _ = path.shape
+    size = max(1, BLOCK_DISTANCES // count)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((steps, 3, count))
+        for batch in batches:
+            for step, *xy in zip(*(batch.column(c).to_pylist() for c in ("step", "x", "y"))):
+                x, y = map(np.frombuffer, xy)
+                for i in range(0, len(x), size):
+                    px, py = x[i:i + size], y[i:i + size]
+                    near = _nearest_row(px, py, path[step])
+                    total[step] += [np.bincount(near, weights=w, minlength=count) for w in (px, py, None)]
+        step, row = np.nonzero(total[:, 2])
+        yield pa.RecordBatch.from_arrays([pa.array(step), pa.array(row), *map(pa.array, total[step, :, row].T)], names=["step", "row", "sx", "sy", "n"])
+
+    partial = packed.mapInArrow(add_up, "step bigint, row bigint, sx double, sy double, n double")
+    return partial.groupBy("step", "row").agg(*(F.sum(c).alias(c) for c in ("sx", "sy", "n")))
+
+
+def follow_centres(points: DataFrame, steps: int, centres: np.ndarray, weights: np.ndarray, decay: float):
+    """Centres (rows of x, y) and their weights after ``steps`` steps that each forget older points by ``decay``.
+
+    In each step its points (step, x, y; steps count from 0) go to the nearest centre, which moves
+    to w' = decay * w + n, c' = (decay * w * c + sum) / w'; centres without points lose weight only.
+
+    A step needs the centres that the one before it left. All steps are therefore worked out at once
+    from assumed centres, and again from the centres that follow, until these stay as they are. Each
+    pass settles at least one more step, and mostly all but a few, so the result is that of single steps.
+    """
+    packed = _packed(points).persist(StorageLevel.MEMORY_AND_DISK)
+    path = np.repeat(centres[None], steps, axis=0)
+    sums = np.zeros((steps, len(centres), 3))
+    settled = 0
+    while settled < steps:
+        sums[settled:] = 0
+        for r in _sums_by_step(packed.where(F.col("step") >= settled), path).collect():
+            sums[r["step"], r["row"]] = r["sx"], r["sy"], r["n"]
+        at, weight, followed = centres, weights, []
+        for step in sums:
+            followed.append(at)
+            kept, n = decay * weight, step[:, 2]
+            weight = kept + n
+            moved = (kept[:, None] * at + step[:, :2]) / np.where(n > 0, weight, 1)[:, None]
+            at = np.where(n[:, None] > 0, moved, at)
+        same = np.isclose(followed, path, rtol=1e-12, atol=1e-9, equal_nan=True).all(axis=(1, 2))
+        path = np.array(followed)
+        settled = steps if same.all() else int(same.argmin())
+    packed.unpersist()
+    return at, weight
+
+
 def run_kmeans_many(
     locations: DataFrame,
     seed_sets: dict,

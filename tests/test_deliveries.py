@@ -140,3 +140,24 @@ def test_many_small_deliveries_share_a_micro_batch(spark, scratch_dir):
     found = jobs.stream_spatial_join(spark, f"{scratch_dir}/in", tables, f"{scratch_dir}/store", f"{scratch_dir}/check")
     assert sorted((r["src"], r["x"]) for r in found.collect()) == [(f"f{i}", i) for i in range(10)]
     assert len(jobs.DeliveryStore(spark, f"{scratch_dir}/store").committed_runs()) == 1
+
+
+def test_centres_do_not_depend_on_how_deliveries_share_micro_batches(spark, scratch_dir):
+    tables = T.write_tables(f"{scratch_dir}/t", seed_lines=[{"set_id": 1, "line": line} for line in ("1,0,0", "2,9,9", "3,500,500")])
+    clouds = [[((i * 7 + j * 5) % 23, (i * 3 + j * j) % 19) for j in range(30)] for i in range(6)]
+    kept = {"state_dir": f"{scratch_dir}/state", "checkpoint_dir": f"{scratch_dir}/check"}
+    for i, cloud in enumerate(clouds):
+        delivery = T.points(*cloud, src=f"f{i}", landed_at=T.T0 + datetime.timedelta(hours=i))
+        land(f"{scratch_dir}/together", f"p{i}", delivery, POINTS)
+    together = jobs.streaming_kmeans(spark, f"{scratch_dir}/together", tables, 1, **kept).collect()
+    assert [name for name in os.listdir(f"{scratch_dir}/state") if name.startswith("batch=")] == ["batch=000000000000"]
+    centres = {1: (0.0, 0.0, 0.0), 2: (9.0, 9.0, 0.0), 3: (500.0, 500.0, 0.0)}
+    for cloud in clouds:
+        groups = {cid: [] for cid in centres}
+        for x, y in cloud:
+            groups[min(centres, key=lambda c: ((x - centres[c][0]) ** 2 + (y - centres[c][1]) ** 2, c))].append((x, y))
+        for cid, (cx, cy, w) in centres.items():
+            total = w / 2 + len(groups[cid])
+            mean = [(w / 2 * c + sum(p[k] for p in groups[cid])) / total for k, c in enumerate((cx, cy))] if groups[cid] else (cx, cy)
+            centres[cid] = (*mean, total)
+    assert sorted(tuple(r) for r in together) == [(cid, *(pytest.approx(v) for v in centre)) for cid, centre in centres.items()]
