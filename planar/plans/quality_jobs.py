@@ -50,14 +50,16 @@ def redelivered_point_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     in every delivery of the file, the same number of times.
     """
     raw = point_lines(spark, tables_dir, latest_only=False)
-    per_delivery_line = raw.groupBy("src", "landed_at", "line").agg(F.count(F.lit(1)).alias("c"))
-    per_line = per_delivery_line.groupBy("src", "line").agg(
-        F.count(F.lit(1)).alias("in_deliveries"), F.min("c").alias("lo"), F.max("c").alias("hi")
-    )
     files = raw.groupBy("src").agg(
         F.count_distinct("landed_at").cast("bigint").alias("deliveries"),
         F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"),
     ).where(F.col("deliveries") >= 2)
+    # Most files land once; their lines leave before anything is grouped.
+    again = raw.join(F.broadcast(files.select("src")), "src", "left_semi")
+    per_delivery_line = again.groupBy("src", "landed_at", "line").agg(F.count(F.lit(1)).alias("c"))
+    per_line = per_delivery_line.groupBy("src", "line").agg(
+        F.count(F.lit(1)).alias("in_deliveries"), F.min("c").alias("lo"), F.max("c").alias("hi")
+    )
     mismatched = per_line.join(files.select("src", "deliveries"), "src").where(
         (F.col("in_deliveries") != F.col("deliveries")) | (F.col("lo") != F.col("hi"))
     ).select("src").distinct()

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from planar.plans import kmeans_jobs, record_jobs, spatial_jobs
+from planar.plans import kmeans_jobs, quality_jobs, record_jobs, spatial_jobs
 from planar.sources.points import latest_deliveries, read_points
 from planar.sources.rectangles import read_rectangles
 from planar.sources.seeds import seed_set_validation
@@ -142,6 +142,16 @@ def test_many_small_deliveries_share_a_micro_batch(spark, scratch_dir):
     assert len(jobs.DeliveryStore(spark, f"{scratch_dir}/store").committed_runs()) == 1
 
 
+def test_lines_of_files_delivered_once_are_not_grouped(spark, scratch_dir):
+    later = T.T0 + datetime.timedelta(hours=1)
+    rows = T.points((1, 1), (1, 1), src="a") + T.points((1, 1), src="a", landed_at=later) + T.points((2, 2), src="b") + T.points((2, 2), src="b", landed_at=later)
+    found = quality_jobs.redelivered_point_files(spark, T.write_tables(scratch_dir, point_lines=rows + T.points((3, 3), src="once")))
+    assert sorted((r["src"], r["same_content"]) for r in found.collect()) == [("a", False), ("b", True)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan[plan.index("Aggregate [src#"):]
+    assert "Join LeftSemi" in grouped
+
+
 def test_centres_do_not_depend_on_how_deliveries_share_micro_batches(spark, scratch_dir):
     tables = T.write_tables(f"{scratch_dir}/t", seed_lines=[{"set_id": 1, "line": line} for line in ("1,0,0", "2,9,9", "3,500,500")])
     clouds = [[((i * 7 + j * 5) % 23, (i * 3 + j * j) % 19) for j in range(30)] for i in range(6)]
