@@ -171,3 +171,16 @@ def test_centres_do_not_depend_on_how_deliveries_share_micro_batches(spark, scra
             mean = [(w / 2 * c + sum(p[k] for p in groups[cid])) / total for k, c in enumerate((cx, cy))] if groups[cid] else (cx, cy)
             centres[cid] = (*mean, total)
     assert sorted(tuple(r) for r in together) == [(cid, *(pytest.approx(v) for v in centre)) for cid, centre in centres.items()]
+
+
+def test_streamed_counts_store_locations_and_no_pairs(spark, scratch_dir):
+    later = T.T0 + datetime.timedelta(hours=1)
+    land(f"{scratch_dir}/in", "p0", T.points((1, 1), (1, 1), (5, 5), src="a") + T.points((1, 1), src="b"), POINTS)
+    land(f"{scratch_dir}/in", "p1", T.points((1, 1), (2, 2), src="b", landed_at=later), POINTS)
+    tables = T.write_tables(f"{scratch_dir}/t", rect_lines=T.rects(*(f"r{i},0,0,{i},{i}" for i in range(1, 40)), "r1,1,1,2,2"))
+    run = lambda: {r["rect_id"]: (r["n"], r["locations"]) for r in jobs.stream_points_per_rectangle(
+        spark, f"{scratch_dir}/in", tables, f"{scratch_dir}/store", f"{scratch_dir}/check", 1).collect()}
+    first = run()
+    assert first == {"r1": (7, 2)} | {f"r{i}": (4, 2) for i in range(2, 5)} | {f"r{i}": (5, 3) for i in range(5, 40)}
+    assert run() == first
+    assert spark.read.parquet(f"{scratch_dir}/store/data").count() == 5
