@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from planar.functions.geometry import euclidean, squared_distance
 
@@ -30,10 +31,12 @@ from planar.functions.geometry import euclidean, squared_distance
 UNROLL_LIMIT = 64
 # Distances that a task holds at once while it assigns locations in several seed sets.
 BLOCK_DISTANCES = 1_000_000
-# Neighbouring locations that are assigned as one where only one centre can be nearest to all of them.
-BLOCK = 128
+# Neighbouring locations in the smallest blocks, and how many blocks make one of the next size.
+# A block is assigned as one where only one centre can be nearest to all of it.
+BLOCK = 16
+FAN = 8
 # Locations that a task arranges in blocks at once.
-PIECE = 512 * BLOCK
+PIECE = BLOCK * FAN ** 5
 
 
 def nearest_centre(x: Column, y: Column, centres) -> Column:
@@ -211,63 +214,129 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(held, axis=1)
 
 
+def _halved(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """An order of places in which each half, quarter and so on, down to ``BLOCK`` places, lies close together."""
+    size = BLOCK
+    while size < len(x):
+        size *= 2
+    # What fills up the last block lies beyond all places and so stays behind them.
+    at = np.full((2, 1, size), np.inf)
+    at[:, 0, :len(x)] = x, y
+    order = np.arange(size)[None]
+    while size > BLOCK:
+        wide, tall = np.where(np.isfinite(at), at, -np.inf).max(axis=2) - at.min(axis=2)
+        half = np.argpartition(np.where((wide > tall)[:, None], *at), size // 2, axis=1)
+        size //= 2
+        order = np.take_along_axis(order, half, axis=1).reshape(-1, size)
+        at = np.take_along_axis(at, half[None], axis=2).reshape(2, -1, size)
+        held = (order < len(x)).any(axis=1)
+        order, at = order[held], at[:, held]
+    order = order.ravel()
+    return order[order < len(x)]
+
+
 def in_blocks(locations: DataFrame) -> DataFrame:
-    """Weighted locations (x, y, n) in an order where every ``BLOCK`` of them lie close together."""
+    """Weighted locations (x, y, n) in an order where blocks of neighbours lie close together.
+
+    A row holds the coordinates and weights of a whole piece of locations, which makes it quick to read many times.
+    """
     def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for x, y, n in _pieces(batches):
-            blocks = -(-len(x) // BLOCK)
-            wide, tall = (float(np.subtract(*np.quantile(v, [0.9, 0.1]))) for v in (x, y))
-            # As many strips as make the blocks about as wide as they are tall.
-            strips = min(blocks, max(1, round((blocks * wide / tall) ** 0.5))) if 0 < tall < np.inf and wide < np.inf else blocks
-            strip = BLOCK * -(-blocks // strips)
-            order = np.lexsort((y, np.arange(len(x)) // strip))
-            yield pa.RecordBatch.from_arrays([pa.array(x[order]), pa.array(y[order]), pa.array(n[order].astype(np.int64))], names=["x", "y", "n"])
+        for piece in _pieces(batches):
+            order = _halved(*piece[:2])
+            yield pa.RecordBatch.from_arrays([pa.array([row[order].tobytes()], pa.binary()) for row in piece], names=["x", "y", "n"])
 
     ordered = locations.select("x", "y", "n").repartitionByRange("x", "y").sortWithinPartitions("x", "y")
-    return ordered.mapInArrow(arrange, "x double, y double, n bigint")
+    return ordered.mapInArrow(arrange, "x binary, y binary, n binary")
+
+
+def _is_in_blocks(locations: DataFrame) -> bool:
+    return locations.schema["x"].dataType == T.BinaryType()
+
+
+def _arranged_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The pieces that :func:`in_blocks` arranged, as :func:`_pieces` gives them."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield np.array([np.frombuffer(v.as_buffer()) for v in row])
+
+
+class _Level:
+    """Blocks of one size: the bounds, weight, sums and spread around the mean of each."""
+
+    def __init__(self, low, high, weight, sums, mean, spread, size: int):
+        starts = np.arange(0, len(weight), size)
+        self.low, self.high = np.minimum.reduceat(low, starts, axis=1), np.maximum.reduceat(high, starts, axis=1)
+        self.weight, self.sums = np.add.reduceat(weight, starts), np.add.reduceat(sums, starts, axis=1)
+        self.mean = self.sums / self.weight
+        apart = ((mean - np.repeat(self.mean, size, axis=1)[:, :len(weight)]) ** 2).sum(axis=0)
+        self.spread = np.add.reduceat(spread + apart * weight, starts)
+
+    def up(self) -> "_Level":
+        return _Level(self.low, self.high, self.weight, self.sums, self.mean, self.spread, FAN)
+
+
+def _parts(blocks: np.ndarray, size: int, count: int):
+    """The parts of ``blocks``, of which ``count`` exist, and the row of the block that each belongs to."""
+    parts = (blocks[:, None] * size + np.arange(size)).ravel()
+    there = parts < count
+    return parts[there], np.repeat(np.arange(len(blocks)), size)[there]
 
 
 class _Blocks:
-    """A piece of weighted locations, with the bounds and sums of its blocks."""
+    """A piece of weighted locations in blocks, and blocks of blocks.
+
+    Only blocks on the border between centres are looked into, so the work for a set of
+    centres grows with the length of its borders and not with the number of locations.
+    """
 
     def __init__(self, x: np.ndarray, y: np.ndarray, n: np.ndarray):
-        starts = np.arange(0, len(x), BLOCK)
-        self.at, self.n, self.of = np.array([x, y]), n, np.arange(len(x)) // BLOCK
-        self.low, self.high = (f.reduceat(self.at, starts, axis=1) for f in (np.minimum, np.maximum))
-        self.weight, self.sums = np.add.reduceat(n, starts), np.add.reduceat(self.at * n, starts, axis=1)
-        self.mean = self.sums / self.weight
-        self.spread = np.add.reduceat(((self.at - self.mean[:, self.of]) ** 2).sum(axis=0) * n, starts)
+        self.at, self.n = np.array([x, y]), n
+        self.levels = [_Level(self.at, self.at, n, self.at * n, self.at, np.zeros(len(n)), BLOCK)]
+        while len(self.levels[-1].weight) > FAN:
+            self.levels.append(self.levels[-1].up())
 
     def add_to(self, total: np.ndarray, centres: np.ndarray) -> None:
         """Add sx, sy, n and sse of every centre's locations to the rows of ``total``."""
-        near = _nearest_row(*(self.low + self.high) / 2, centres)
+        blocks = np.arange(len(self.levels[-1].weight))
+        self._assign(total, centres, len(self.levels) - 1, blocks, np.tile(np.arange(len(centres)), (len(blocks), 1)))
+
+    def _assign(self, total: np.ndarray, centres: np.ndarray, depth: int, blocks: np.ndarray, options: np.ndarray) -> None:
+        """Add up ``blocks`` of a level; each row of ``options`` has the centres that can be nearest to a block."""
+        step = max(1, BLOCK_DISTANCES // options.shape[1])
+        if len(blocks) > step:
+            for i in range(0, len(blocks), step):
+                self._assign(total, centres, depth, blocks[i:i + step], options[i:i + step])
+            return
+        if depth < 0:
+            (x, y), w = self.at[:, blocks], self.n[blocks]
+            distance = np.sqrt((x[:, None] - centres[options, 0]) ** 2 + (y[:, None] - centres[options, 1]) ** 2)
+            best = options[np.arange(len(blocks)), distance.argmin(axis=1)]
+            self._count(total, best, x * w, y * w, w, ((x - centres[best, 0]) ** 2 + (y - centres[best, 1]) ** 2) * w)
+            return
+        level = self.levels[depth]
+        low, high, mean = level.low[:, blocks], level.high[:, blocks], level.mean[:, blocks]
+        others, middle = (centres[options, 0], centres[options, 1]), (low + high) / 2
+        first = ((others[0] - middle[0][:, None]) ** 2 + (others[1] - middle[1][:, None]) ** 2).argmin(axis=1)
+        near = options[np.arange(len(blocks)), first]
         here, gap = centres[near].T, 0.0
         for k in (0, 1):
             # The corner of the block that lies farthest towards the other centre decides between the two.
-            corner = np.where(centres[:, k] > here[k][:, None], self.high[k][:, None], self.low[k][:, None])
-            gap = gap + (centres[:, k] - corner) ** 2 - (here[k][:, None] - corner) ** 2
-        scale = ((self.high - self.low) ** 2).sum(axis=0) + ((here - self.mean) ** 2).sum(axis=0)
+            corner = np.where(others[k] > here[k][:, None], high[k][:, None], low[k][:, None])
+            gap = gap + (others[k] - corner) ** 2 - (here[k][:, None] - corner) ** 2
+        scale = ((high - low) ** 2).sum(axis=0) + ((here - mean) ** 2).sum(axis=0)
         possible = ~(gap > 1e-9 * scale[:, None])
-        possible[np.arange(len(near)), near] = True
-        alone = possible.sum(axis=1) == 1
-        cost = self.spread + self.weight * ((self.mean - here) ** 2).sum(axis=0)
-        self._count(total, near[alone], *self.sums[:, alone], self.weight[alone], cost[alone])
-        mixed = np.flatnonzero(~alone)
-        if not len(mixed):
-            return
-        possible = possible[mixed]
-        rows = (mixed[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        rows = rows[rows < len(self.n)]
-        block = np.repeat(np.arange(len(mixed)), BLOCK)[:len(rows)]
-        most = possible.sum(axis=1).max()
-        choice = np.argsort(~possible, axis=1, kind="stable")[:, :most]
-        step = max(1, BLOCK_DISTANCES // most)
-        for i in range(0, len(rows), step):
-            row = rows[i:i + step]
-            (x, y), w, options = self.at[:, row], self.n[row], choice[block[i:i + step]]
-            distance = np.sqrt((x[:, None] - centres[options, 0]) ** 2 + (y[:, None] - centres[options, 1]) ** 2)
-            best = options[np.arange(len(row)), distance.argmin(axis=1)]
-            self._count(total, best, x * w, y * w, w, ((x - centres[best, 0]) ** 2 + (y - centres[best, 1]) ** 2) * w)
+        possible[np.arange(len(near)), first] = True
+        count = possible.sum(axis=1)
+        alone, mixed = count == 1, np.flatnonzero(count > 1)
+        whole = blocks[alone]
+        cost = level.spread[whole] + level.weight[whole] * ((mean - here)[:, alone] ** 2).sum(axis=0)
+        self._count(total, near[alone], *level.sums[:, whole], level.weight[whole], cost)
+        if len(mixed):
+            # Centres that can be nearest come first, in their old order, so that ties still go to the lowest id.
+            kept = np.argsort(~possible[mixed], axis=1, kind="stable")[:, :count.max()]
+            size, there = (FAN, len(self.levels[depth - 1].weight)) if depth else (BLOCK, len(self.n))
+            parts, row = _parts(blocks[mixed], size, there)
+            self._assign(total, centres, depth - 1, parts, np.take_along_axis(options[mixed], kept, axis=1)[row])
 
     @staticmethod
     def _count(total: np.ndarray, centre: np.ndarray, *values: np.ndarray) -> None:
@@ -278,14 +347,15 @@ class _Blocks:
 def _sums_in_many_sets(locations: DataFrame, seed_sets: dict) -> DataFrame:
     """Centres of many sets are data, not code: one pass serves all sets and compiles nothing new.
 
-    Locations in the order of :func:`in_blocks` are mostly assigned a block at a time; any
+    Locations from :func:`in_blocks` are mostly assigned a block at a time; any
     order gives the same result.
     """
+    pieces = _arranged_pieces if _is_in_blocks(locations) else _pieces
     tables = [(sid, np.array([c[0] for c in cs], np.int32), np.array([c[1:] for c in cs], float)) for sid, cs in seed_sets.items()]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.zeros((4, len(ids))) for _, ids, _ in tables]
-        for piece in _pieces(batches):
+        for piece in pieces(batches):
             blocks = _Blocks(*piece)
             for (_, _, at), total in zip(tables, sums):
                 blocks.add_to(total, at)
@@ -302,14 +372,14 @@ def _sums_in_many_sets(locations: DataFrame, seed_sets: dict) -> DataFrame:
 
 
 def location_sums(locations: DataFrame, seed_sets: dict) -> dict:
-    """Assign weighted locations (x, y, n) to the nearest centre of every set, in one pass.
+    """Assign weighted locations (x, y, n), or those of :func:`in_blocks`, to the nearest centre of every set, in one pass.
 
     ``seed_sets`` maps set ids to non-empty lists of (cluster_id, cx, cy). Returns, per set
     id, rows with cluster_id, sx, sy, n and sse of the clusters that have a point; there
     are at most as many rows as centres.
     """
     seed_sets = {sid: sorted(centres) for sid, centres in seed_sets.items()}
-    if len(seed_sets) == 1:
+    if len(seed_sets) == 1 and not _is_in_blocks(locations):
         (sid, centres), = seed_sets.items()
         return {sid: _sums_in_one_set(locations, centres).collect()}
     found = {sid: [] for sid in seed_sets}
@@ -440,7 +510,7 @@ def run_kmeans_many(
     on_round=None,
     cache: bool = True,
 ) -> dict:
-    """Run k-means for several seed sets at once over weighted locations (x, y, n).
+    """Run k-means for several seed sets at once over weighted locations (x, y, n) or those of :func:`in_blocks`.
 
     ``seed_sets`` maps a set id to its centres [(cluster_id, cx, cy), ...].
     Each round is one pass over the locations for all sets that still run, and the

@@ -30,3 +30,26 @@ def test_most_blocks_are_assigned_as_a_whole(monkeypatch):
     monkeypatch.setattr(C._Blocks, "_count", staticmethod(lambda total, centre, *values: single.append(len(centre))))
     blocks.add_to(np.zeros((4, 4)), np.array([[60.0, 60], [60, 190], [190, 60], [190, 190]]))
     assert sum(single[1:]) < len(x) / 4
+
+
+def test_work_grows_with_borders_not_with_locations(monkeypatch):
+    looked_at = []
+    monkeypatch.setattr(C._Blocks, "_count", staticmethod(lambda total, centre, *values: looked_at.append(len(centre))))
+
+    def work(side):
+        x, y = np.divmod(np.arange(side * side), side) / np.float64(side)
+        order = C._halved(x, y)
+        looked_at.clear()
+        C._Blocks(x[order], y[order], np.ones_like(x)).add_to(np.zeros((4, 4)), np.array([[0.2, 0.3], [0.2, 0.7], [0.7, 0.2], [0.8, 0.7]]))
+        return sum(looked_at)
+
+    assert work(512) < 2.5 * work(256)
+
+
+@pytest.mark.parametrize("sets", [1, 2])
+def test_arranged_locations_give_the_same_sums(spark, sets):
+    rows = [(float(i * 7 % 101), float(i * 13 % 97), 1 + i % 3) for i in range(500)]
+    locations = spark.createDataFrame(rows, "x double, y double, n bigint")
+    seeds = {s: [(1, 20.0 + s, 30.0), (4, 80.0, 60.0), (9, 900.0, 0.0)] for s in range(sets)}
+    found = lambda df: {s: sorted((r["cluster_id"], r["sx"], r["sy"], r["n"], pytest.approx(r["sse"])) for r in rows) for s, rows in C.location_sums(df, seeds).items()}
+    assert found(C.in_blocks(locations)) == found(locations)
