@@ -199,11 +199,11 @@ def _nearest_row(x: np.ndarray, y: np.ndarray, centres: np.ndarray) -> np.ndarra
     return np.sqrt((x[:, None] - centres[:, 0]) ** 2 + (y[:, None] - centres[:, 1]) ** 2).argmin(axis=1)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """x, y and n as rows of an array, ``PIECE`` locations at a time."""
+def _pieces(batches: Iterator[pa.RecordBatch], columns=("x", "y", "n")) -> Iterator[np.ndarray]:
+    """The columns as rows of an array, ``PIECE`` locations at a time."""
     held, size = [], 0
     for batch in batches:
-        held.append(np.array([batch.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y", "n")], float))
+        held.append(np.array([batch.column(c).to_numpy(zero_copy_only=False) for c in columns], float))
         size += batch.num_rows
         if size >= PIECE:
             rows = np.concatenate(held, axis=1)
@@ -235,18 +235,35 @@ def _halved(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return order[order < len(x)]
 
 
-def in_blocks(locations: DataFrame) -> DataFrame:
+def in_blocks(locations: DataFrame, *more: str) -> DataFrame:
     """Weighted locations (x, y, n) in an order where blocks of neighbours lie close together.
 
-    A row holds the coordinates and weights of a whole piece of locations, which makes it quick to read many times.
+    A row holds the coordinates and weights of a whole piece of locations, which makes it quick
+    to read many times. ``more`` names further columns of numbers to keep.
     """
+    columns = ["x", "y", "n", *more]
+
     def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _pieces(batches):
-            order = _halved(*piece[:2])
-            yield pa.RecordBatch.from_arrays([pa.array([row[order].tobytes()], pa.binary()) for row in piece], names=["x", "y", "n"])
+        for piece in _pieces(batches, columns):
+            yield _packed_piece(piece[:, _halved(*piece[:2])], columns)
+
+    ordered = locations.select(*columns).repartitionByRange("x", "y").sortWithinPartitions("x", "y")
+    return ordered.mapInArrow(arrange, ", ".join(f"{c} binary" for c in columns))
+
+
+def _packed_piece(piece: np.ndarray, columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([row.tobytes()], pa.binary()) for row in piece], names=list(columns))
+
+
+def blocks_at(blocks: DataFrame, time: int) -> DataFrame:
+    """Those locations of :func:`in_blocks` that count at ``time``: from their ``since`` until before their ``until``."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *piece, since, until in _arranged_pieces(batches):
+            counting = (since <= time) & (time < until)
+            if counting.any():
+                yield _packed_piece(np.array(piece)[:, counting], ("x", "y", "n"))
 
-    ordered = locations.select("x", "y", "n").repartitionByRange("x", "y").sortWithinPartitions("x", "y")
-    return ordered.mapInArrow(arrange, "x binary, y binary, n binary")
+    return blocks.select("x", "y", "n", "since", "until").mapInArrow(choose, "x binary, y binary, n binary")
 
 
 def _is_in_blocks(locations: DataFrame) -> bool:

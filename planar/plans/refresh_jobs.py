@@ -2,8 +2,8 @@
 
 Each day starts from the centres reported for the day before and runs over all points
 known by its end. A delivery counts from the day it lands until the day its file is
-delivered again. Locations are therefore stored once, with the days for which their
-points count, and a day is a filter on that table.
+delivered again. Locations are therefore sorted into blocks once, with the days for which
+their points count, and a day is a filter on these blocks.
 
 The centres of each day are kept as text lines ``id,x,y,status,rounds`` in
 ``<store>/day=<date>``. A run on the same store goes on after the last complete day.
@@ -11,17 +11,22 @@ The centres of each day are kept as text lines ``id,x,y,status,rounds`` in
 
 from __future__ import annotations
 
+from datetime import date
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planar.functions import formatting as fmt
-from planar.operators.clustering import run_kmeans_many
+from planar.operators.clustering import blocks_at, in_blocks, run_kmeans_many
 from planar.plans.kmeans_jobs import DEFAULT_MAX_ITER, DEFAULT_THRESHOLD, claim_folder, snapshot_lines
-from planar.session import fresh_folder, list_dir, stored, write_small_text
+from planar.session import fresh_folder, list_dir, write_small_text
 from planar.sources.points import point_lines, valid_point_rows
 from planar.sources.seeds import default_set_id, load_centres, seed_lines
 
 RESULT = "day date, cluster_id int, cx double, cy double, status string, rounds int"
+#: The day on which deliveries end that nothing has replaced.
+NEVER = (1 << 31) - 1
 
 
 def dated_locations(lines: DataFrame) -> DataFrame:
@@ -75,12 +80,18 @@ def kmeans_daily_refresh(
     if done:
         last = _read_store(spark, store, done[-1:]).collect()
         centres = sorted((r["cluster_id"], r["cx"], r["cy"]) for r in last)
-    locations = stored(spark, dated_locations(lines), "dated-locations") if len(done) < len(days) else None
-    for day in days[len(done):]:
-        known = locations.where((F.col("since") <= F.lit(day).cast("date")) & (F.col("until").isNull() | (F.col("until") > F.lit(day).cast("date"))))
-        run = run_kmeans_many(known.groupBy("x", "y").agg(F.sum("n").alias("n")), {sid: centres}, max_iter, threshold)[sid]
-        reported, converged = run.reported()
-        status = fmt.CONVERGED if converged else fmt.NOT_CONVERGED
-        write_small_text(spark, f"{store}/day={day}", [f"{line},{status},{len(run.rounds)}" for line in snapshot_lines(reported, False)])
-        centres = sorted((cid, *xy) for cid, xy in reported.items())
+    if len(done) == len(days):
+        return _read_store(spark, store, days)
+    dated = dated_locations(lines).select("x", "y", "n", F.unix_date("since").alias("since"), F.coalesce(F.unix_date("until"), F.lit(NEVER)).alias("until"))
+    locations = in_blocks(dated, "since", "until").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for day in days[len(done):]:
+            known = blocks_at(locations, date.fromisoformat(day).toordinal() - date(1970, 1, 1).toordinal())
+            run = run_kmeans_many(known, {sid: centres}, max_iter, threshold)[sid]
+            reported, converged = run.reported()
+            status = fmt.CONVERGED if converged else fmt.NOT_CONVERGED
+            write_small_text(spark, f"{store}/day={day}", [f"{line},{status},{len(run.rounds)}" for line in snapshot_lines(reported, False)])
+            centres = sorted((cid, *xy) for cid, xy in reported.items())
+    finally:
+        locations.unpersist()
     return _read_store(spark, store, days)
