@@ -16,6 +16,8 @@ from planar.session import stored
 
 LARGEST_LEVEL = 14
 LARGEST = 1 << LARGEST_LEVEL
+#: Points are first counted in tiles of this level.
+SMALL_LEVEL = 4
 TILE = ["side", "tile_x", "tile_y"]
 #: Rows that one task writes of a tile; only a single position can hold more than a tile should.
 ROWS_PER_FILE = 1_000_000
@@ -32,9 +34,16 @@ def plan_tiles(spark: SparkSession, points: DataFrame, max_points: int) -> DataF
     """side, tile_x, tile_y and n of the tiles that the points (x, y) belong to."""
     if max_points < 1:
         raise ValueError("max_points must be a positive integer")
-    every_level = F.sequence(F.lit(0), F.lit(LARGEST_LEVEL))
     keys = ["level", "tile_x", "tile_y"]
-    counts = stored(spark, _on_levels(location_counts(points), every_level).groupBy(*keys).agg(F.sum("n").alias("n")), "tile-counts")
+    shift = lambda c: F.call_function("shiftright", F.col(c), F.lit(SMALL_LEVEL)).alias(c)
+    small = stored(spark, points.groupBy(shift("x"), shift("y")).agg(F.count(F.lit(1)).alias("n")), "small-tiles")
+    # Larger tiles are added up from small ones; only crowded small tiles are looked into.
+    upper = _on_levels(small, F.sequence(F.lit(0), F.lit(LARGEST_LEVEL - SMALL_LEVEL))).groupBy(*keys).agg(F.sum("n").alias("n")) \
+        .withColumn("level", F.col("level") + SMALL_LEVEL)
+    inside = small.where(F.col("n") > max_points).select(F.col("x").alias("up_x"), F.col("y").alias("up_y"))
+    crowd = points.join(inside, [shift("x") == F.col("up_x"), shift("y") == F.col("up_y")], "left_semi")
+    lower = _on_levels(location_counts(crowd), F.sequence(F.lit(0), F.lit(SMALL_LEVEL - 1))).groupBy(*keys).agg(F.sum("n").alias("n"))
+    counts = stored(spark, upper.unionByName(lower), "tile-counts")
     # A tile is in use if it is small enough and the one around it is not.
     crowded = counts.where((F.col("n") > max_points) & (F.col("level") > 0)).select(
         (F.col("level") - 1).alias("level"), F.col("tile_x").alias("up_x"), F.col("tile_y").alias("up_y"))

@@ -51,3 +51,12 @@ def test_tiles_of_no_points(spark, scratch_dir):
     assert tiles.store_tiles(spark, none, os.path.join(scratch_dir, "tiles"), 5).collect() == []
     with pytest.raises(ValueError):
         tiles.plan_tiles(spark, none, 0)
+
+
+def test_only_crowded_ground_is_counted_place_by_place(spark, monkeypatch):
+    on_levels, sizes = tiles._on_levels, []
+    monkeypatch.setattr(tiles, "_on_levels", lambda places, levels: sizes.append(places.count()) or on_levels(places, levels))
+    places = [(x, y) for x in range(16) for y in range(16)] + [(100, 100 + i % 4) for i in range(400)]
+    found = tiles.plan_tiles(spark, spark.createDataFrame(places, "x long, y long"), 300)
+    assert {tuple(r) for r in found.collect()} == brute_tiles(places, 300)
+    assert sum(sizes) <= 2 + 4
