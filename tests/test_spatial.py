@@ -141,6 +141,13 @@ def test_large_levels_join_like_small_ones(spark, monkeypatch):
     assert held == sorted(map(tuple, S.boxes_with_points(rdf, pdf).collect()))
 
 
+def test_many_boxes_are_not_paired_with_the_places_inside(spark, monkeypatch):
+    boxes = spark.createDataFrame([("a", 0, 0, 900, 900), ("b", 5, 5, 6, 6), ("c", 9, 9, 8, 8)], "rect_id string, x1 bigint, y1 bigint, x2 bigint, y2 bigint")
+    places = spark.createDataFrame([(i, i) for i in range(10, 99)], "x bigint, y bigint")
+    monkeypatch.setattr(S, "cover_cells", None)
+    assert [r["rect_id"] for r in S.boxes_with_points(boxes, places, broadcast_bytes=0).collect()] == ["a"]
+
+
 def test_spatial_join_plans_an_equi_join_without_python(spark):
     d = sf_dir("sf0.001")
     plan = J.join_pairs(spark, d)._jdf.queryExecution().executedPlan().toString()
