@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from planar.operators import clustering as C
 from planar.operators.copies import expand_copies
 from planar.plans.kmeans_jobs import clustering_points, _seeds
-from planar.sources.points import valid_points
+from planar.sources.points import point_lines, valid_point_rows, valid_points
 
 # HyperLogLog sketch size (log2 of the register count) for distinct locations:
 # 2^16 registers give a relative standard error near 0.4 %, so a 2 % error is
@@ -87,8 +87,8 @@ def sample_point_lines(spark: SparkSession, tables_dir: str, fraction: float = 0
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    pts = valid_points(spark, tables_dir, "integer", ("src", "line", "x", "y"))
-    groups = pts.groupBy("src", "line", "x", "y").agg(F.count(F.lit(1)).alias("c"))
+    # Coordinates follow from the line, so only sampled lines are parsed and groups stay narrow.
+    groups = point_lines(spark, tables_dir).groupBy("src", "line").agg(F.count(F.lit(1)).alias("c"))
     copies = expand_copies(groups, "c")
     u = F.pmod(F.xxhash64(F.lit(int(seed)), "src", "line", "copy"), F.lit(1 << 53)) / float(1 << 53)
-    return copies.where(u < F.lit(float(fraction))).select("src", "x", "y")
+    return valid_point_rows(copies.where(u < F.lit(float(fraction)))).select("src", "x", "y")

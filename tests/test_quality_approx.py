@@ -1,5 +1,7 @@
 """Quality reports, sketches and sampling."""
 
+import re
+
 import pytest
 
 from planar.operators.copies import expand_copies
@@ -59,3 +61,8 @@ def test_expand_copies_splits_large_groups(spark):
     out = expand_copies(groups, "c", chunk=100)
     got = sorted((r["k"], r["copy"]) for r in out.collect())
     assert got == sorted([("a", i) for i in range(1, 251)] + [("b", 1)])
+
+
+def test_sample_groups_lines_without_their_coordinates(spark):
+    plan = A.sample_point_lines(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[src#\d+, line#\d+\],", plan)
