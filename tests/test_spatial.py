@@ -181,3 +181,14 @@ SQL_CASES = [
 def test_matches_sql(spark, data, job, sql):
     d = sf_dir(data)
     assert_same(job(spark, d), sql_rows(d, sql))
+
+
+def test_small_inputs_with_many_pairs_keep_their_tasks(spark):
+    points = spark.range(400).select((F.col("id") % 20 * 40).alias("x"), (F.floor(F.col("id") / 20) * 40).cast("bigint").alias("y"))
+    rects = spark.range(400).select(F.concat(F.lit("r"), "id").alias("rect_id"), *(
+        (c + d).cast("bigint").alias(n) for n, c, d in (
+            ("x1", F.col("id") % 20 * 40, 0), ("y1", F.floor(F.col("id") / 20) * 40, 0), ("x2", F.col("id") % 20 * 40, 9), ("y2", F.floor(F.col("id") / 20) * 40, 9))))
+    counted = points.withColumn("n", F.lit(1).cast("bigint"))
+    for joined in (S.spatial_join(points, rects, broadcast_bytes=0), S.spatial_join(counted, rects, broadcast_bytes=0, copies="n")):
+        tasks = joined.select(F.spark_partition_id().alias("task"), "x", "y").collect()
+        assert len(tasks) == 400 and len({r["task"] for r in tasks}) > 4
