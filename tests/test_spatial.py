@@ -192,3 +192,12 @@ def test_small_inputs_with_many_pairs_keep_their_tasks(spark):
     for joined in (S.spatial_join(points, rects, broadcast_bytes=0), S.spatial_join(counted, rects, broadcast_bytes=0, copies="n")):
         tasks = joined.select(F.spark_partition_id().alias("task"), "x", "y").collect()
         assert len(tasks) == 400 and len({r["task"] for r in tasks}) > 4
+
+
+def test_windows_and_equal_points_repeat_pairs(spark, scratch_dir):
+    folder = T.write_tables(scratch_dir, point_lines=T.points(*POINTS), rect_lines=T.rects(*RECTS, RECTS[0]),
+                            window_args=WINDOWS + [{**WINDOWS[0], "window_id": 5}])
+    got = sorted(tuple(r) for r in J.spatial_join_all_windows(spark, folder).collect())
+    inside = [p for p in ALL_PAIRS if 3 <= p[1] <= 5 and 4 <= p[2] <= 6]
+    twice = lambda found: found + [p for p in found if p[0] == "r1"]
+    assert got == sorted([(3, *p) for p in twice(ALL_PAIRS)] + [(w, *p) for w in (1, 5) for p in twice(inside)])
